@@ -77,10 +77,17 @@ def _is_version() -> Column:
 class Warehouse:
     """Lazily built tables of one load over the raw input tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, calendar: BatchCalendar = DEFAULT_CALENDAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        calendar: BatchCalendar = DEFAULT_CALENDAR,
+        schemas: dict | None = None,
+    ):
         self.spark = prepare(spark)
         self.root = root
         self.calendar = calendar
+        self.schemas = schemas or {}
         self._lines: dict[str, DataFrame] = {}
         self._changes: dict[tuple[str, bool], DataFrame] = {}
 
@@ -88,12 +95,12 @@ class Warehouse:
     def lines(self, name: str) -> DataFrame:
         """Raw line table ``name`` (``rec_id, batch_id, file_name, raw_line``)."""
         if name not in self._lines:
-            self._lines[name] = T.read_lines(self.spark, self.root, name)
+            self._lines[name] = T.read_lines(self.spark, self.root, name, self.schemas.get(name))
         return self._lines[name]
 
     @cached_property
     def actions_raw(self) -> DataFrame:
-        return T.read_input(self.spark, self.root, T.ACTION_TABLE)
+        return T.read_input(self.spark, self.root, T.ACTION_TABLE, self.schemas.get(T.ACTION_TABLE))
 
     def ref_fields(self, key: str) -> DataFrame:
         """Trimmed pipe fields (``_f``) of one reference file, with ``rec_id``."""
