@@ -35,11 +35,14 @@ def typed_changes(
     *,
     first_change_batch: int = 2,
     cluster_by_key: bool = False,
+    keep_line: bool = False,
 ) -> DataFrame:
     """Kept, deduplicated, typed change rows of one pipe file kind.
 
     Output: ``rec_id, batch_id, record_type, cdc_seq`` and the layout's fields.
-    ``rec_id`` is the first line in file order among lines equal after trimming.
+    ``rec_id`` is the first line in file order among lines equal after trimming. With
+    ``keep_line`` the trimmed line (``_norm``) is kept as the line's identity, so later
+    arrivals of the same line can be recognised.
 
     With ``cluster_by_key`` the lines are hash-partitioned by the typed business key before
     deduplication; later per-key windows and aggregates then reuse that partitioning, so a
@@ -72,6 +75,7 @@ def typed_changes(
         F.when(off2 > 0, field(arr2, 0)).otherwise(F.lit("I")).alias("record_type"),
         F.when(off2 > 0, field(arr2, 1).try_cast("bigint")).alias("cdc_seq"),
         *_typed_columns(arr2, off2, layout),
+        *([F.col("_norm")] if keep_line else []),
     )
 
 
