@@ -25,8 +25,12 @@ def _offset(batch_id: Column, first_change_batch: int) -> Column:
     return F.when(batch_id >= F.lit(first_change_batch), F.lit(2)).otherwise(F.lit(0))
 
 
-def _typed_columns(arr: Column, off: Column, layout: PipeLayout) -> list[Column]:
-    return [typed(field(arr, off + F.lit(i)), kind).alias(name) for i, (name, kind) in enumerate(layout.fields)]
+def _typed_columns(arr: Column, off: Column, layout: PipeLayout, carried: tuple[str, ...] = ()) -> list[Column]:
+    """Typed layout fields; fields in ``carried`` come from already computed ``_k_<name>`` columns."""
+    return [
+        (F.col(f"_k_{name}") if name in carried else typed(field(arr, off + F.lit(i)), kind)).alias(name)
+        for i, (name, kind) in enumerate(layout.fields)
+    ]
 
 
 def typed_changes(
@@ -74,7 +78,7 @@ def typed_changes(
         "batch_id",
         F.when(off2 > 0, field(arr2, 0)).otherwise(F.lit("I")).alias("record_type"),
         F.when(off2 > 0, field(arr2, 1).try_cast("bigint")).alias("cdc_seq"),
-        *_typed_columns(arr2, off2, layout),
+        *_typed_columns(arr2, off2, layout, layout.key if cluster_by_key else ()),
         *([F.col("_norm")] if keep_line else []),
     )
 
