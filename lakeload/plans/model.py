@@ -509,7 +509,7 @@ class Warehouse:
     def _resolve_cik(self, df: DataFrame, companies: DataFrame) -> DataFrame:
         """Resolve ``co_name_or_cik``: ten digits are a CIK, else a company name."""
         by_name = H.latest_per_key(
-            companies.filter(F.col("company_name").isNotNull()).select("company_name", "cik", "pts"),
+            companies.filter(F.col("company_name").isNotNull() & F.col("cik").isNotNull()).select("company_name", "cik", "pts"),
             ["company_name"],
             ["pts", "cik"],
         ).select(F.col("company_name").alias("_name"), F.col("cik").alias("_name_cik"))

@@ -49,8 +49,8 @@ def _rule_counts(w: Warehouse) -> dict[str, DataFrame]:
         [
             Rule("customer_id_null", F.col("customer_id").isNull(), "Reject"),
             Rule("tax_id_null", F.col("kind").isin("NEW", "I") & F.col("tax_id").isNull(), "Reject"),
-            Rule("tier_domain", F.col("tier").isNotNull() & ~F.col("tier").isin(1, 2, 3)),
-            Rule("dob_future", F.col("dob") > as_of),
+            Rule("dq_tier_domain", F.col("tier").isNotNull() & ~F.col("tier").isin(1, 2, 3)),
+            Rule("dq_dob_future", F.col("dob") > as_of),
         ],
         "customer",
     )
@@ -290,7 +290,7 @@ def batch_messages(w: Warehouse) -> DataFrame:
     )
     for rule, source, df in (
         ("orphan_accounts", "account_history", _orphan_accounts(w)),
-        ("date_id_format", "date", _date_id_problems(w)),
+        ("dq_date_id_format", "date", _date_id_problems(w)),
     ):
         n = df.agg(F.count(F.lit(1)).alias("violations"))
         parts.append(
