@@ -25,12 +25,9 @@ def _offset(batch_id: Column, first_change_batch: int) -> Column:
     return F.when(batch_id >= F.lit(first_change_batch), F.lit(2)).otherwise(F.lit(0))
 
 
-def _typed_columns(arr: Column, off: Column, layout: PipeLayout, carried: tuple[str, ...] = ()) -> list[Column]:
-    """Typed layout fields; fields in ``carried`` come from already computed ``_k_<name>`` columns."""
-    return [
-        (F.col(f"_k_{name}") if name in carried else typed(field(arr, off + F.lit(i)), kind)).alias(name)
-        for i, (name, kind) in enumerate(layout.fields)
-    ]
+def _typed_columns(arr: Column, off: Column, layout: PipeLayout) -> list[Column]:
+    """Typed layout fields, each a tolerant conversion of one array element."""
+    return [typed(field(arr, off + F.lit(i)), kind).alias(name) for i, (name, kind) in enumerate(layout.fields)]
 
 
 def typed_changes(
@@ -38,7 +35,6 @@ def typed_changes(
     layout: PipeLayout,
     *,
     first_change_batch: int = 2,
-    cluster_by_key: bool = False,
     keep_line: bool = False,
 ) -> DataFrame:
     """Kept, deduplicated, typed change rows of one pipe file kind.
@@ -48,9 +44,10 @@ def typed_changes(
     ``keep_line`` the trimmed line (``_norm``) is kept as the line's identity, so later
     arrivals of the same line can be recognised.
 
-    With ``cluster_by_key`` the lines are hash-partitioned by the typed business key before
-    deduplication; later per-key windows and aggregates then reuse that partitioning, so a
-    whole history build costs a single shuffle.
+    Repeated lines are collapsed by an aggregate whose partial step runs before its shuffle,
+    so a line repeated many times (even a third of a table) is combined inside each map task
+    and never reaches a single reducer whole. Per-key windows downstream shuffle the
+    already deduplicated rows by their business key.
     """
     arr = split_trimmed("raw_line")
     off = _offset(F.col("batch_id"), first_change_batch)
@@ -61,16 +58,7 @@ def typed_changes(
     ).withColumn("_off", off)
     parts = parts.filter(F.size("_f") <= F.col("_off") + F.lit(layout.width))
     norm = F.array_join("_f", "|")
-    group_cols: list[Column] = [F.col("batch_id"), norm.alias("_norm")]
-    if cluster_by_key:
-        key_exprs = []
-        for name in layout.key:
-            i = layout.names.index(name)
-            kind = layout.fields[i][1]
-            key_exprs.append(typed(field(F.col("_f"), F.col("_off") + F.lit(i)), kind).alias(f"_k_{name}"))
-        parts = parts.select("*", *key_exprs).repartition(*[F.col(f"_k_{n}") for n in layout.key])
-        group_cols += [F.col(f"_k_{n}") for n in layout.key]
-    deduped = parts.groupBy(*group_cols).agg(F.min("rec_id").alias("rec_id"))
+    deduped = parts.groupBy(F.col("batch_id"), norm.alias("_norm")).agg(F.min("rec_id").alias("rec_id"))
     arr2 = F.split(F.col("_norm"), r"\|", -1)
     off2 = _offset(F.col("batch_id"), first_change_batch)
     return deduped.select(
@@ -78,7 +66,7 @@ def typed_changes(
         "batch_id",
         F.when(off2 > 0, field(arr2, 0)).otherwise(F.lit("I")).alias("record_type"),
         F.when(off2 > 0, field(arr2, 1).try_cast("bigint")).alias("cdc_seq"),
-        *_typed_columns(arr2, off2, layout, layout.key if cluster_by_key else ()),
+        *_typed_columns(arr2, off2, layout),
         *([F.col("_norm")] if keep_line else []),
     )
 

@@ -105,7 +105,7 @@ class Load:
         w = self._bronze_model()
         first = w.calendar.first_change_batch
         for name, spec in EVENT_HISTORIES.items():
-            events = w.changes(spec.source, clustered=True).filter(F.col("batch_id") == F.lit(batch_id))
+            events = w.changes(spec.source).filter(F.col("batch_id") == F.lit(batch_id))
             for k in spec.keys:
                 events = events.filter(F.col(k).isNotNull())
             if spec.source == "trade":

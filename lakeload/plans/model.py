@@ -89,7 +89,7 @@ class Warehouse:
         self.calendar = calendar
         self.schemas = schemas or {}
         self._lines: dict[str, DataFrame] = {}
-        self._changes: dict[tuple[str, bool], DataFrame] = {}
+        self._changes: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------------ raw inputs
     def lines(self, name: str) -> DataFrame:
@@ -110,18 +110,16 @@ class Warehouse:
         )
 
     # ------------------------------------------------------------------ typed change rows
-    def changes(self, source: str, clustered: bool = False) -> DataFrame:
+    def changes(self, source: str) -> DataFrame:
         """Typed, deduplicated change rows of a pipe source (with ``rec_id``)."""
-        k = (source, clustered)
-        if k not in self._changes:
+        if source not in self._changes:
             lay = L.PIPE_LAYOUTS[source]
-            self._changes[k] = typed_changes(
+            self._changes[source] = typed_changes(
                 self.lines(lay.table),
                 lay,
                 first_change_batch=self.calendar.first_change_batch,
-                cluster_by_key=clustered,
             )
-        return self._changes[k]
+        return self._changes[source]
 
     def rejected(self, source: str) -> DataFrame:
         lay = L.PIPE_LAYOUTS[source]
@@ -153,7 +151,7 @@ class Warehouse:
     @cached_property
     def trade_events(self) -> DataFrame:
         """Trade change rows that can be placed in time (key and time present)."""
-        t = self.changes("trade", clustered=True)
+        t = self.changes("trade")
         return t.filter(F.col("trade_id").isNotNull() & F.col("trade_dts").isNotNull())
 
     @cached_property
@@ -196,7 +194,7 @@ class Warehouse:
     # ------------------------------------------------------------------ other histories
     @cached_property
     def cash_history(self) -> DataFrame:
-        c = self.changes("cash", clustered=True).filter(F.col("account_id").isNotNull() & F.col("ct_dts").isNotNull())
+        c = self.changes("cash").filter(F.col("account_id").isNotNull() & F.col("ct_dts").isNotNull())
         chained = H.chain_versions(
             c, ["account_id", "ct_dts"], ["batch_id", "cdc_seq", "rec_id"], next_of="batch_id",
             is_version=_is_version(), end_col="superseded_batch",
@@ -207,7 +205,7 @@ class Warehouse:
 
     @cached_property
     def watch_history(self) -> DataFrame:
-        wt = self.changes("watch", clustered=True).filter(
+        wt = self.changes("watch").filter(
             F.col("customer_id").isNotNull() & F.col("symbol").isNotNull() & F.col("w_dts").isNotNull()
         )
         chained = H.chain_versions(

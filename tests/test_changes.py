@@ -42,21 +42,22 @@ def test_typed_changes(spark):
     assert got[6].record_type == "D"
 
 
-def test_clustered_dedup_same_rows(spark):
-    a = typed_changes(lines(spark), LAYOUT).collect()
-    b = typed_changes(lines(spark), LAYOUT, cluster_by_key=True).collect()
-    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
-
-
 def test_quarantine_reasons(spark):
     got = {r.rec_id: r.reason for r in quarantine(lines(spark), LAYOUT).collect()}
     assert got == {3: "long", 4: "bad_time", 7: "bad_flag", 8: "no_key"}
 
 
-def test_clustered_plan_has_one_shuffle(spark):
+def test_repeats_combine_before_shuffle(spark):
     from lakeload.operators.history import chain_versions
 
-    ev = typed_changes(lines(spark), LAYOUT, cluster_by_key=True).filter(F.col("id").isNotNull())
+    ev = typed_changes(lines(spark), LAYOUT).filter(F.col("id").isNotNull())
     hist = chain_versions(ev, ["id"], ["ts", "batch_id", "cdc_seq", "rec_id"], next_of="ts", is_version=F.lit(True))
-    plan = hist._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = hist._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The partial aggregate sits below the first shuffle, so copies of a line combine map-side.
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    assert "partial_min" in plan[first_exchange:], plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
