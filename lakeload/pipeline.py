@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import history as H
-from lakeload.plans.model import TRADE_EVENT_ORDER, Warehouse
+from lakeload.plans.model import TRADE_EVENT_ORDER, TRADE_VERSION_COLS, Warehouse
 from lakeload.sources import tables as T
 from lakeload.tables import VersionedTable
 
@@ -101,8 +101,13 @@ class Load:
 
     # ------------------------------------------------------------------ silver
     def silver(self, batch_id: int) -> None:
-        """Typed and versioned tables for ``batch_id`` from the bronze tables, then quality messages."""
-        w = self._bronze_model()
+        """Typed and versioned tables for ``batch_id`` from the bronze tables, then quality messages.
+
+        The flattened XML actions are written once per run (``Warehouse.stage``) and shared
+        by the customer and account histories and the rules; the rules then read the
+        histories just committed instead of rebuilding them from the lines.
+        """
+        w = self._bronze_model().stage(f"{self.target}/work/silver-{batch_id}", sources=())
         first = w.calendar.first_change_batch
         for name, spec in EVENT_HISTORIES.items():
             events = w.changes(spec.source).filter(F.col("batch_id") == F.lit(batch_id))
@@ -158,10 +163,23 @@ class Load:
 
         from lakeload.plans.quality import MessageTable, batch_messages
 
+        w.__dict__.update(self.stored_histories())
         msgs = MessageTable(self.spark, f"{self.target}/silver/messages")
         msgs.ensure()
         self._write("silver", "messages", batch_id, batch_messages(w).filter(F.col("batch_id") == F.lit(batch_id)), msgs.append)
 
+    def stored_histories(self) -> dict[str, DataFrame]:
+        """Customer, account and trade histories as last committed, in the model's columns."""
+        th = self.table("trade_history").read()
+        return {
+            "customer_history": self.table("customers").read(),
+            "account_history": self.table("accounts").read(),
+            "trade_history": th.filter(F.col("record_type").isin("I", "U")).select(
+                "trade_id", F.col("trade_dts").alias("effective"), "end_ts", F.col("end_ts").isNull().alias("is_current"),
+                *TRADE_VERSION_COLS,
+            ),
+        }
+
     def current_trades(self) -> DataFrame:
         s = self.table("trade_history").read()
         return s.filter(F.col("record_type").isin("I", "U") & F.col("end_ts").isNull()).select(

@@ -91,6 +91,24 @@ class Warehouse:
         self._lines: dict[str, DataFrame] = {}
         self._changes: dict[str, DataFrame] = {}
 
+    def stage(self, folder: str, sources: tuple[str, ...] = ("trade", "customer", "account")) -> "Warehouse":
+        """Write the costliest shared steps once under ``folder`` and build on the copies.
+
+        A job that asks many questions of one load (every quality rule, say) would otherwise
+        re-run the XML parse and the line typing in each branch of its plan. The flattened
+        actions and the typed change rows of ``sources`` are written as Parquet under
+        ``folder`` (a folder shared by the cluster, such as one from ``run_dir``), which
+        also cuts their lineage, and every table built afterwards reads them from there.
+        """
+        path = f"{folder.rstrip('/')}/actions_flat"
+        self.actions_flat.write.mode("overwrite").parquet(path)
+        self.__dict__["actions_flat"] = self.spark.read.parquet(path)
+        for source in sources:
+            path = f"{folder.rstrip('/')}/changes_{source}"
+            self.changes(source).write.mode("overwrite").parquet(path)
+            self._changes[source] = self.spark.read.parquet(path)
+        return self
+
     # ------------------------------------------------------------------ raw inputs
     def lines(self, name: str) -> DataFrame:
         """Raw line table ``name`` (``rec_id, batch_id, file_name, raw_line``)."""

@@ -305,12 +305,20 @@ def batch_messages(w: Warehouse) -> DataFrame:
 
 
 def dq_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Run every rule, append the failed ones to the message table batch by batch, return it."""
-    w = Warehouse(spark, root)
-    table = MessageTable(spark, run_dir(spark, "dq_messages") + "/messages")
+    """Run every rule, append the failed ones to the message table batch by batch, return it.
+
+    The parsed actions and typed changes that many rules share are written once in the
+    run's folder; the rules of all batches then run in one job whose few message rows are
+    staged there too, and each batch's append reads only that staged table, so the
+    histories behind the rules are not recomputed per batch.
+    """
+    base = run_dir(spark, "dq_messages")
+    w = Warehouse(spark, root).stage(base + "/shared")
+    table = MessageTable(spark, base + "/messages")
     table.ensure()
-    msgs = batch_messages(w)
+    batch_messages(w).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(base + "/staged")
+    staged = spark.read.schema(MessageTable.SCHEMA).parquet(base + "/staged")
     for b in [1, *w._change_batches]:
-        table.append(msgs.filter(F.col("batch_id") == F.lit(b)))
+        table.append(staged.filter(F.col("batch_id") == F.lit(b)))
     return table.read()
 
