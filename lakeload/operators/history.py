@@ -16,10 +16,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest number of rows of a batch-sized join side (touched keys, a batch's changes)
+# that is shipped to every task; a few million keys make a hash relation of about a hundred
+# megabytes. Larger sides are joined by a sort-merge join instead.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def batch_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Used for the batch-sized side of a join with a large stored table, so that the stored
+    table is only scanned and filtered, never shuffled. Beyond the bound (or with
+    ``max_rows=None``) the frame is returned as is and Spark picks the join, a sort-merge
+    join with skew splitting at worst. The count reads only the batch.
+    """
+    if max_rows is None:
+        return df
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def chain_versions(
     events: DataFrame,
     keys: Sequence[str],
@@ -67,14 +86,16 @@ def rechain_touched(
     next_of: str,
     replace_batch: int | None = None,
     end_col: str = "end_ts",
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Apply one batch of events to a chained event table, re-chaining only touched keys.
 
     ``state`` holds every earlier event with its ``end_col``. Keys of the batch (and, when
     ``replace_batch`` is given, keys that had events of that batch before, which are
     dropped first so a re-run replaces the batch) are re-chained; all other rows pass
-    through unchanged. The touched-key set is the size of one batch, so adaptive execution
-    broadcasts it and the large state is neither shuffled nor sorted.
+    through unchanged. The touched-key set is the size of one batch; when its count is
+    within ``max_broadcast_rows`` it is broadcast, so the large state is neither shuffled
+    nor sorted, only the touched keys' rows are.
     """
     key_cols = list(keys)
     if replace_batch is not None:
@@ -83,6 +104,7 @@ def rechain_touched(
         touched = batch_events.select(*key_cols).unionByName(old.select(*key_cols)).distinct()
     else:
         touched = batch_events.select(*key_cols).distinct()
+    touched = batch_side(touched, max_broadcast_rows)
     untouched = state.join(touched, key_cols, "left_anti")
     redo = state.join(touched, key_cols, "left_semi").drop(end_col).unionByName(batch_events)
     redo = chain_events(redo, keys, order, next_of=next_of, end_col=end_col)
@@ -98,6 +120,7 @@ def batch_rule_apply(
     effective_col: str = "effective",
     end_col: str = "end_ts",
     delete_flag: str = "D",
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Literal batch rule: close a key's current rows at the batch's earliest change time.
 
@@ -109,7 +132,7 @@ def batch_rule_apply(
     """
     key_cols = list(keys)
     firsts = batch_rows.groupBy(*key_cols).agg(F.min(time_col).alias("_m"), F.lit(True).alias("_hit"))
-    closed = state.join(firsts, key_cols, "left")
+    closed = state.join(batch_side(firsts, max_broadcast_rows), key_cols, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False)) & F.col("is_current")
     closed = closed.select(
         *[
@@ -143,14 +166,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert(existing: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    existing: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Type-1 upsert replacing whole rows: keys in ``changes`` take the change row.
 
-    ``changes`` must hold at most one row per key. The anti join against the change keys is
-    broadcast by adaptive execution when the batch is small, so the existing table is only
-    scanned, never shuffled.
+    ``changes`` must hold at most one row per key. The change keys are broadcast when their
+    count is within ``max_broadcast_rows``, so the existing table is only scanned, never
+    shuffled.
     """
-    kept = existing.join(changes.select(*keys), list(keys), "left_anti")
+    kept = existing.join(batch_side(changes.select(*keys), max_broadcast_rows), list(keys), "left_anti")
     return kept.unionByName(changes.select(*existing.columns))
 
 
@@ -159,6 +187,7 @@ def upsert_columns(
     changes: DataFrame,
     keys: Sequence[str],
     merge: dict[str, Column],
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Type-1 upsert where each column of a matched key is computed by ``merge``.
 
@@ -168,7 +197,7 @@ def upsert_columns(
     join; untouched rows pass through.
     """
     key_list = list(keys)
-    change_keys = changes.select(*key_list)
+    change_keys = batch_side(changes.select(*key_list), max_broadcast_rows)
     untouched = existing.join(change_keys, key_list, "left_anti")
     touched = existing.join(change_keys, key_list, "left_semi")
     old = touched.select(*key_list, *[F.col(c).alias(f"old_{c}") for c in existing.columns if c not in key_list])

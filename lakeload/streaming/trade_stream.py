@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.functions.layouts import TRADE
 from lakeload.operators.changes import quarantine, typed_changes
-from lakeload.operators.history import chain_events
+from lakeload.operators.history import batch_side, chain_events
 from lakeload.plans.model import TRADE_EVENT_ORDER, TRADE_VERSION_COLS
 from lakeload.tables import VersionedTable
 
@@ -59,7 +59,7 @@ class TradeStream:
             merged = self._chain(ev)
         else:
             state = self.events.read()
-            touched = ev.select("trade_id").distinct()
+            touched = batch_side(ev.select("trade_id").distinct())
             untouched = state.join(touched, "trade_id", "left_anti")
             old = state.join(touched, "trade_id", "left_semi").drop("end_ts")
             merged = untouched.unionByName(self._chain(old.unionByName(ev)))

@@ -110,3 +110,27 @@ def test_latest_and_first_per_key(spark):
     df = spark.createDataFrame([(1, 3, "c"), (1, 5, "e"), (2, 1, "a")], "k int, o int, v string")
     assert sorted(r.v for r in H.latest_per_key(df, ["k"], ["o"]).collect()) == ["a", "e"]
     assert sorted(r.v for r in H.first_per_key(df, ["k"], ["o"]).collect()) == ["a", "c"]
+
+
+def test_batch_side_broadcasts_only_within_bound(spark):
+    from lakeload.operators.history import rechain_touched
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        state = spark.range(1000).select(
+            F.col("id").alias("k"), (F.col("id") * 10).alias("t"), F.lit(1).alias("batch_id"), F.lit(None).cast("bigint").alias("end_t")
+        )
+        batch = spark.createDataFrame([(3, 5, 2), (3, 40, 2), (2000, 1, 2)], "k bigint, t bigint, batch_id int")
+        small = rechain_touched(state, batch, ["k"], ["t"], next_of="t", end_col="end_t", max_broadcast_rows=10)
+        large = rechain_touched(state, batch, ["k"], ["t"], next_of="t", end_col="end_t", max_broadcast_rows=1)
+        plan_small = small._jdf.queryExecution().executedPlan().toString()
+        plan_large = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan_small and "LeftAnti" in plan_small
+        assert "BroadcastHashJoin" not in plan_large
+        want = sorted(map(tuple, large.collect()))
+        assert sorted(map(tuple, small.collect())) == want
+        by_key = {(r.k, r.t): r.end_t for r in small.collect()}
+        assert by_key[(3, 5)] == 30 and by_key[(3, 30)] == 40 and by_key[(3, 40)] is None
+        assert by_key[(2000, 1)] is None and len(by_key) == 1003
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
