@@ -39,6 +39,76 @@ def batch_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+# Keys with more rows than this are chained apart from the rest: their rows are split
+# into key-and-order ranges so that no single task sorts a hot key whole.
+HOT_KEY_ROWS = 1_000_000
+
+
+def lead_by_key(
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    next_value: Column,
+    out_col: str,
+    *,
+    hot_key_rows: int | None = None,
+    hot_ranges: int | None = None,
+) -> DataFrame:
+    """``out_col`` = ``next_value`` of the following row of the same key in ``order``.
+
+    Ordinary keys take one window per key. Keys with more than ``hot_key_rows`` rows are
+    found by an aggregate (combined map-side) and handled apart: their rows are range
+    partitioned by (key, order) into ``hot_ranges`` ranges (default: the shuffle
+    partitions), the following row is found inside each (key, range) group, and the last
+    row of a group takes the first value of the key's next range. The result is exactly
+    that of the single window, but a hot key is spread over many tasks. The split reads
+    ``events`` more than once, so it suits inputs that are cheap to re-read (stored
+    tables, one batch); ``None`` (the default) keeps the single window.
+    """
+    ordered = [c.asc_nulls_first() for c in _cols(order)]
+    key_list = list(keys)
+    w = Window.partitionBy(*key_list).orderBy(*ordered)
+    if hot_key_rows is None:
+        return events.withColumn(out_col, F.lead(next_value).over(w))
+    # The key count reads every column (through a hash) and both branches filter one
+    # tagged frame, so all three see the same plan of ``events`` and Spark computes it once
+    # and reuses its shuffle output instead of rebuilding it per branch.
+    hot = (
+        events.groupBy(*key_list)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.xxhash64(*[F.col(c) for c in events.columns])).alias("_h"))
+        .filter(F.col("_rows") > F.lit(hot_key_rows))
+        .select(*key_list, F.lit(True).alias("_hot"))
+    )
+    tagged = events.join(hot, key_list, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    cold = tagged.filter(~is_hot).drop("_hot").withColumn(out_col, F.lead(next_value).over(w))
+    ranges = hot_ranges or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        tagged.filter(is_hot)
+        .drop("_hot")
+        .repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in key_list], *ordered)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    wr = Window.partitionBy(*key_list, "_range").orderBy(*ordered)
+    local = ranged.select(
+        "*",
+        F.lead(next_value).over(wr).alias("_lead"),
+        F.lead(F.lit(1)).over(wr).isNull().alias("_last"),
+        F.lag(F.lit(1)).over(wr).isNull().alias("_first"),
+        next_value.alias("_value"),
+    )
+    starts = local.filter("_first").select(*key_list, "_range", "_value")
+    carry = starts.select(
+        *key_list, "_range", F.lead("_value").over(Window.partitionBy(*key_list).orderBy("_range")).alias("_carry")
+    )
+    joined = local.join(carry, [*key_list, "_range"], "left")
+    split = joined.select(
+        *[F.col(c) for c in events.columns],
+        F.when(F.col("_last"), F.col("_carry")).otherwise(F.col("_lead")).alias(out_col),
+    )
+    return cold.unionByName(split)
+
+
 def chain_versions(
     events: DataFrame,
     keys: Sequence[str],
@@ -47,17 +117,17 @@ def chain_versions(
     next_of: str | Column,
     is_version: Column,
     end_col: str = "end_ts",
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Give every event the ``next_of`` value of the following event of its key.
 
     Returns only the events for which ``is_version`` holds, with ``end_col`` and
     ``is_current`` (true when there is no following event). ``order`` must be a total order
-    within a key; NULLs sort first.
+    within a key; NULLs sort first. Hot keys are split as in ``lead_by_key``.
     """
-    w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_first() for c in _cols(order)])
     nxt = F.col(next_of) if isinstance(next_of, str) else next_of
     return (
-        events.withColumn(end_col, F.lead(nxt).over(w))
+        lead_by_key(events, keys, order, nxt, end_col, hot_key_rows=hot_key_rows)
         .filter(is_version)
         .withColumn("is_current", F.col(end_col).isNull())
     )
@@ -70,11 +140,11 @@ def chain_events(
     *,
     next_of: str | Column,
     end_col: str = "end_ts",
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Like ``chain_versions`` but keeps every event (deletes included) for later re-chaining."""
-    w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_first() for c in _cols(order)])
     nxt = F.col(next_of) if isinstance(next_of, str) else next_of
-    return events.withColumn(end_col, F.lead(nxt).over(w))
+    return lead_by_key(events, keys, order, nxt, end_col, hot_key_rows=hot_key_rows)
 
 
 def rechain_touched(
@@ -87,6 +157,7 @@ def rechain_touched(
     replace_batch: int | None = None,
     end_col: str = "end_ts",
     max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Apply one batch of events to a chained event table, re-chaining only touched keys.
 
@@ -95,7 +166,8 @@ def rechain_touched(
     dropped first so a re-run replaces the batch) are re-chained; all other rows pass
     through unchanged. The touched-key set is the size of one batch; when its count is
     within ``max_broadcast_rows`` it is broadcast, so the large state is neither shuffled
-    nor sorted, only the touched keys' rows are.
+    nor sorted, only the touched keys' rows are. A touched key with more than
+    ``hot_key_rows`` rows is re-chained split into ranges (``lead_by_key``).
     """
     key_cols = list(keys)
     if replace_batch is not None:
@@ -107,7 +179,7 @@ def rechain_touched(
     touched = batch_side(touched, max_broadcast_rows)
     untouched = state.join(touched, key_cols, "left_anti")
     redo = state.join(touched, key_cols, "left_semi").drop(end_col).unionByName(batch_events)
-    redo = chain_events(redo, keys, order, next_of=next_of, end_col=end_col)
+    redo = chain_events(redo, keys, order, next_of=next_of, end_col=end_col, hot_key_rows=hot_key_rows)
     return untouched.unionByName(redo)
 
 

@@ -85,11 +85,14 @@ class Warehouse:
         root: str,
         calendar: BatchCalendar = DEFAULT_CALENDAR,
         schemas: dict | None = None,
+        hot_key_rows: int | None = None,
     ):
         self.spark = prepare(spark)
         self.root = root
         self.calendar = calendar
         self.schemas = schemas or {}
+        # Keys with more rows than this are chained split into ranges (None: one window per key).
+        self.hot_key_rows = hot_key_rows
         self._lines: dict[str, DataFrame] = {}
         self._changes: dict[str, DataFrame] = {}
 
@@ -111,6 +114,9 @@ class Warehouse:
             self._changes[source] = self.spark.read.parquet(path)
         return self
 
+    def _chain(self, events: DataFrame, keys, order, **kw) -> DataFrame:
+        return H.chain_versions(events, keys, order, hot_key_rows=self.hot_key_rows, **kw)
+
     # ------------------------------------------------------------------ raw inputs
     def lines(self, name: str) -> DataFrame:
         """Raw line table ``name`` (``rec_id, batch_id, file_name, raw_line``)."""
@@ -177,7 +183,7 @@ class Warehouse:
     @cached_property
     def trade_history(self) -> DataFrame:
         """Full trade history: a version per I/U change, ended by the next change."""
-        chained = H.chain_versions(
+        chained = self._chain(
             self.trade_events, ["trade_id"], TRADE_EVENT_ORDER, next_of="trade_dts", is_version=_is_version()
         )
         return chained.select(
@@ -215,7 +221,7 @@ class Warehouse:
     @cached_property
     def cash_history(self) -> DataFrame:
         c = self.changes("cash").filter(F.col("account_id").isNotNull() & F.col("ct_dts").isNotNull())
-        chained = H.chain_versions(
+        chained = self._chain(
             c, ["account_id", "ct_dts"], ["batch_id", "cdc_seq", "rec_id"], next_of="batch_id",
             is_version=_is_version(), end_col="superseded_batch",
         )
@@ -228,7 +234,7 @@ class Warehouse:
         wt = self.changes("watch").filter(
             F.col("customer_id").isNotNull() & F.col("symbol").isNotNull() & F.col("w_dts").isNotNull()
         )
-        chained = H.chain_versions(
+        chained = self._chain(
             wt, ["customer_id", "symbol"], ["w_dts", "batch_id", "cdc_seq", "rec_id"], next_of="w_dts", is_version=_is_version()
         )
         return chained.select(
@@ -300,7 +306,7 @@ class Warehouse:
             self._customer_events(), ["customer_id"], order, CUSTOMER_ATTRS,
             resets=F.col("kind").isin("NEW", "I", "U", "D"),
         )
-        chained = H.chain_versions(ev, ["customer_id"], order, next_of="effective", is_version=F.col("kind") != F.lit("D"))
+        chained = self._chain(ev, ["customer_id"], order, next_of="effective", is_version=F.col("kind") != F.lit("D"))
         return chained.select(
             "customer_id", "effective", "end_ts", "is_current", "status",
             *[gender_code(F.col(c)).alias(c) if c == "gender" else F.col(c) for c in CUSTOMER_ATTRS],
@@ -349,7 +355,7 @@ class Warehouse:
         ev = H.forward_fill(
             events, ["account_id"], order, ACCOUNT_ATTRS, resets=F.col("kind").isin("NEW", "ADDACCT", "I", "U", "D")
         )
-        return H.chain_versions(ev, ["account_id"], order, next_of="effective", is_version=F.col("kind") != F.lit("D"))
+        return self._chain(ev, ["account_id"], order, next_of="effective", is_version=F.col("kind") != F.lit("D"))
 
     @cached_property
     def account_history(self) -> DataFrame:

@@ -51,7 +51,9 @@ def test_repeats_combine_before_shuffle(spark):
     from lakeload.operators.history import chain_versions
 
     ev = typed_changes(lines(spark), LAYOUT).filter(F.col("id").isNotNull())
-    hist = chain_versions(ev, ["id"], ["ts", "batch_id", "cdc_seq", "rec_id"], next_of="ts", is_version=F.lit(True))
+    hist = chain_versions(
+        ev, ["id"], ["ts", "batch_id", "cdc_seq", "rec_id"], next_of="ts", is_version=F.lit(True), hot_key_rows=None
+    )
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = hist._jdf.queryExecution().executedPlan().toString()

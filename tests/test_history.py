@@ -134,3 +134,27 @@ def test_batch_side_broadcasts_only_within_bound(spark):
         assert by_key[(2000, 1)] is None and len(by_key) == 1003
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_key_split_equals_single_window(spark):
+    # One key holds most rows; another key, a NULL key and NULL times are mixed in.
+    rows = [(1, i // 3, i, None if i % 7 == 0 else i * 10) for i in range(300)]
+    rows += [(2, 5, 0, 50), (2, 1, 1, 10), (None, 1, 0, 1), (None, 2, 1, None), (3, None, 0, 7)]
+    ev = spark.createDataFrame(rows, "k bigint, t bigint, seq bigint, v bigint")
+    plain = H.lead_by_key(ev, ["k"], ["t", "seq"], F.col("v"), "nv", hot_key_rows=None)
+    split = H.lead_by_key(ev, ["k"], ["t", "seq"], F.col("v"), "nv", hot_key_rows=50, hot_ranges=7)
+    assert split.columns == plain.columns
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert split.count() == len(rows)
+
+
+def test_model_histories_same_with_hot_key_split(spark):
+    import os
+
+    from lakeload.plans.model import Warehouse
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    plain, split = Warehouse(spark, root), Warehouse(spark, root, hot_key_rows=1)
+    for name in ("trade_history", "cash_history", "customer_history"):
+        a, b = getattr(plain, name), getattr(split, name)
+        assert sorted(map(tuple, b.collect()), key=str) == sorted(map(tuple, a.collect()), key=str), name
