@@ -25,6 +25,8 @@ def _typed_sql(kind: str, v: str) -> str:
         return f"CAST(try_strptime({v}, '%Y-%m-%d') AS DATE)"
     if kind == "date8":
         return f"CAST(try_strptime({v}, '%Y%m%d') AS DATE)"
+    if kind == "ts15":
+        return f"try_strptime({v}, '%Y%m%d-%H%M%S')"
     if kind == "flag":
         return f"coalesce({v} = '1', false)"
     if kind == "bool":
@@ -364,6 +366,90 @@ SELECT 'trade_history_batch_rule', count(end_ts), count(*) FILTER (WHERE end_ts
 FROM ({TRADE_HISTORY_BATCH_RULE_SQL}) h
 """
 
+def quarantine_sql(lay: L.PipeLayout) -> str:
+    """Rejected lines of one pipe source with the first reason that applies."""
+    def at(name: str) -> str:
+        return f"nullif(f[off + {lay.names.index(name) + 1}], '')"
+
+    kinds = dict(lay.fields)
+    key_fields = lay.key if lay.source == "market" else lay.key[:1]
+    no_key = " OR ".join(f"({_typed_sql(kinds[k], at(k))}) IS NULL" for k in key_fields)
+    bad_time = f"({_typed_sql(kinds[lay.time_field], at(lay.time_field))}) IS NULL" if lay.time_field else "false"
+    return f"""
+SELECT rec_id, '{lay.source}' AS source, batch_id, reason, raw_line FROM (
+  SELECT rec_id, batch_id, raw_line,
+         CASE WHEN len(f) > off + {lay.width} THEN 'long'
+              WHEN off > 0 AND NOT coalesce(nullif(f[1], '') IN ('I', 'U', 'D'), false) THEN 'bad_flag'
+              WHEN {no_key} THEN 'no_key'
+              WHEN {bad_time} THEN 'bad_time' END AS reason
+  FROM (
+    SELECT rec_id, batch_id, raw_line, list_transform(string_split(raw_line, '|'), lambda x: trim(x)) AS f,
+           CASE WHEN batch_id >= 2 THEN 2 ELSE 0 END AS off
+    FROM {lay.table}
+  ) s
+) r WHERE reason IS NOT NULL"""
+
+
+QUARANTINE_LINES_SQL = "\nUNION ALL\n".join(quarantine_sql(lay) for lay in L.PIPE_LAYOUTS.values())
+
+
+def _wire_fields(layout) -> str:
+    """Typed fields of a fixed-width wire record cut by width after the 18-character header."""
+    out, pos = [], L.FINWIRE_HEADER + 1
+    for name, width, kind in layout:
+        cut = f"substr(raw_line, {pos})" if width is None else f"substr(raw_line, {pos}, {width})"
+        out.append(f"{_typed_sql(kind, f'nullif(trim({cut}), {chr(39)}{chr(39)})')} AS {name}")
+        if width is not None:
+            pos += width
+    return ",\n         ".join(out)
+
+
+_WIRE = f"""
+wire AS (
+  SELECT rec_id, raw_line, {_typed_sql('ts15', "nullif(trim(substr(raw_line, 1, 15)), '')")} AS pts,
+         CASE WHEN length(raw_line) >= 18 THEN substr(raw_line, 16, 3) END AS rec_type
+  FROM finwire_lines
+),
+cmp AS (
+  SELECT rec_id, pts,
+         {_wire_fields(L.FINWIRE_CMP)}
+  FROM wire WHERE rec_type = 'CMP'
+)"""
+
+# Latest company record per CIK (latest posting time, then the later line).
+FINWIRE_COMPANIES_SQL = f"""
+WITH {_WIRE}
+SELECT cik, pts, company_name, status, industry_id, sp_rating, founding_date, address_line1, address_line2,
+       postal_code, city, state_prov, country, ceo_name, description
+FROM cmp WHERE cik IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cik ORDER BY pts DESC NULLS LAST, rec_id DESC) = 1
+"""
+
+# Financial records: the company is a ten-digit CIK or a name, resolved through the latest
+# company record of that name; the latest posting per (cik, year, quarter) is kept.
+FINWIRE_FINANCIALS_SQL = f"""
+WITH {_WIRE},
+by_name AS (
+  SELECT company_name, cik FROM cmp WHERE company_name IS NOT NULL AND cik IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY pts DESC NULLS LAST, cik DESC) = 1
+),
+fin AS (
+  SELECT rec_id, pts,
+         {_wire_fields(L.FINWIRE_FIN)}
+  FROM wire WHERE rec_type = 'FIN'
+),
+resolved AS (
+  SELECT fin.*, CASE WHEN regexp_full_match(co_name_or_cik, '[0-9]{{10}}') THEN co_name_or_cik ELSE b.cik END AS cik
+  FROM fin LEFT JOIN by_name b
+    ON NOT regexp_full_match(fin.co_name_or_cik, '[0-9]{{10}}') AND fin.co_name_or_cik = b.company_name
+)
+SELECT cik, year, quarter, pts, qtr_start_date, posting_date, revenue, earnings, eps, diluted_eps, margin, inventory,
+       assets, liabilities, shares_outstanding, diluted_shares
+FROM resolved WHERE cik IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cik, year, quarter ORDER BY pts DESC NULLS LAST, rec_id DESC) = 1
+"""
+
+
 QUERY_SQL = {
     "trade_changes": TRADE_CHANGES_SQL,
     "cash_changes": CASH_CHANGES_SQL,
@@ -395,6 +481,9 @@ QUERY_SQL = {
     "trade_status_as_of_daily": TRADE_STATUS_AS_OF_DAILY_SQL,
     "backdated_changes": BACKDATED_CHANGES_SQL,
     "latest_line_per_key": LATEST_LINE_PER_KEY_SQL,
+    "quarantine_lines": QUARANTINE_LINES_SQL,
+    "finwire_companies": FINWIRE_COMPANIES_SQL,
+    "finwire_financials": FINWIRE_FINANCIALS_SQL,
     "batch_rerun_after_stop": f"SELECT trade_id, effective, end_ts, is_current, status_id, batch_id FROM ({TRADE_HISTORY_SQL}) h",
     "trade_stream_apply": f"SELECT trade_id, effective, end_ts, is_current, batch_id, status_id, account_id, trade_price FROM ({TRADE_HISTORY_SQL}) h",
 }
