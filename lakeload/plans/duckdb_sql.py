@@ -450,6 +450,54 @@ QUALIFY row_number() OVER (PARTITION BY cik, year, quarter ORDER BY pts DESC NUL
 """
 
 
+# Latest security record per symbol; the issuer is a ten-digit CIK or the name of a company,
+# resolved through the latest company record (per CIK) of that exact name.
+FINWIRE_SECURITIES_SQL = f"""
+WITH {_WIRE},
+companies AS (SELECT * FROM ({FINWIRE_COMPANIES_SQL}) c),
+by_name AS (
+  SELECT company_name, cik FROM companies WHERE company_name IS NOT NULL AND cik IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY pts DESC NULLS LAST, cik DESC) = 1
+),
+sec AS (
+  SELECT rec_id, pts,
+         {_wire_fields(L.FINWIRE_SEC)}
+  FROM wire WHERE rec_type = 'SEC'
+),
+latest AS (
+  SELECT * FROM sec WHERE symbol IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY pts DESC NULLS LAST, rec_id DESC) = 1
+)
+SELECT symbol, pts, issue_type, status, name, exchange_id, shares_outstanding, first_trade_date, first_trade_exchange,
+       dividend, CASE WHEN regexp_full_match(co_name_or_cik, '[0-9]{{10}}') THEN co_name_or_cik ELSE b.cik END AS cik
+FROM latest LEFT JOIN by_name b
+  ON NOT regexp_full_match(latest.co_name_or_cik, '[0-9]{{10}}') AND latest.co_name_or_cik = b.company_name
+"""
+
+DIM_SECURITY_SQL = f"""
+SELECT symbol AS sk_security_id, symbol AS security_id, symbol, issue_type, status, name, exchange_id, shares_outstanding,
+       first_trade_date, first_trade_exchange, dividend, cik AS company_id
+FROM ({FINWIRE_SECURITIES_SQL}) s
+"""
+
+# Market rows after the upserts with the date id of their day (the id that spells the date
+# wins over other ids of the same date) and the security key of their symbol.
+FACT_MARKET_HISTORY_SQL = f"""
+WITH m AS ({DAILY_MARKET_UPSERT_SQL}),
+d AS ({DIM_DATE_SQL}),
+dk AS (
+  SELECT date_value, sk_date_id FROM d
+  QUALIFY row_number() OVER (
+    PARTITION BY date_value
+    ORDER BY (CAST(strftime(date_value, '%Y%m%d') AS INTEGER) = sk_date_id) DESC NULLS LAST, sk_date_id) = 1
+),
+s AS ({FINWIRE_SECURITIES_SQL})
+SELECT dk.sk_date_id, s.symbol AS sk_security_id, m.dm_date AS market_date, m.symbol, m.close_price, m.high_price,
+       m.low_price, m.volume, m.batch_id
+FROM m LEFT JOIN dk ON dk.date_value = m.dm_date LEFT JOIN s ON s.symbol = m.symbol
+"""
+
+
 QUERY_SQL = {
     "trade_changes": TRADE_CHANGES_SQL,
     "cash_changes": CASH_CHANGES_SQL,
@@ -484,6 +532,9 @@ QUERY_SQL = {
     "quarantine_lines": QUARANTINE_LINES_SQL,
     "finwire_companies": FINWIRE_COMPANIES_SQL,
     "finwire_financials": FINWIRE_FINANCIALS_SQL,
+    "finwire_securities": FINWIRE_SECURITIES_SQL,
+    "dim_security": DIM_SECURITY_SQL,
+    "fact_market_history": FACT_MARKET_HISTORY_SQL,
     "batch_rerun_after_stop": f"SELECT trade_id, effective, end_ts, is_current, status_id, batch_id FROM ({TRADE_HISTORY_SQL}) h",
     "trade_stream_apply": f"SELECT trade_id, effective, end_ts, is_current, batch_id, status_id, account_id, trade_price FROM ({TRADE_HISTORY_SQL}) h",
 }
