@@ -31,8 +31,11 @@ def batch_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Data
 
     Used for the batch-sized side of a join with a large stored table, so that the stored
     table is only scanned and filtered, never shuffled. Beyond the bound (or with
-    ``max_rows=None``) the frame is returned as is and Spark picks the join, a sort-merge
-    join with skew splitting at worst. The count reads only the batch.
+    ``max_rows=None``) the frame is returned as is and adaptive execution picks the join
+    from the side's measured size, a sort-merge join with skew splitting at worst. The
+    count computes the side once more, so it pays where the side is read from a stored,
+    batch-partitioned table or a micro-batch; where the side is derived from all raw lines
+    the operators below leave the choice to adaptive execution (``None``, their default).
     """
     if max_rows is None:
         return df
@@ -156,7 +159,7 @@ def rechain_touched(
     next_of: str,
     replace_batch: int | None = None,
     end_col: str = "end_ts",
-    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
     hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Apply one batch of events to a chained event table, re-chaining only touched keys.
@@ -164,9 +167,10 @@ def rechain_touched(
     ``state`` holds every earlier event with its ``end_col``. Keys of the batch (and, when
     ``replace_batch`` is given, keys that had events of that batch before, which are
     dropped first so a re-run replaces the batch) are re-chained; all other rows pass
-    through unchanged. The touched-key set is the size of one batch; when its count is
-    within ``max_broadcast_rows`` it is broadcast, so the large state is neither shuffled
-    nor sorted, only the touched keys' rows are. A touched key with more than
+    through unchanged. The touched-key set is the size of one batch; it is broadcast when
+    its count is within ``max_broadcast_rows`` (or, without a bound, when adaptive
+    execution measures it small), so the large state is neither shuffled nor sorted, only
+    the touched keys' rows are. A touched key with more than
     ``hot_key_rows`` rows is re-chained split into ranges (``lead_by_key``).
     """
     key_cols = list(keys)
@@ -192,7 +196,7 @@ def batch_rule_apply(
     effective_col: str = "effective",
     end_col: str = "end_ts",
     delete_flag: str = "D",
-    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Literal batch rule: close a key's current rows at the batch's earliest change time.
 
@@ -242,13 +246,13 @@ def upsert(
     existing: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Type-1 upsert replacing whole rows: keys in ``changes`` take the change row.
 
     ``changes`` must hold at most one row per key. The change keys are broadcast when their
-    count is within ``max_broadcast_rows``, so the existing table is only scanned, never
-    shuffled.
+    count is within ``max_broadcast_rows`` (without a bound: when adaptive execution
+    measures them small), so the existing table is only scanned, never shuffled.
     """
     kept = existing.join(batch_side(changes.select(*keys), max_broadcast_rows), list(keys), "left_anti")
     return kept.unionByName(changes.select(*existing.columns))
@@ -259,7 +263,7 @@ def upsert_columns(
     changes: DataFrame,
     keys: Sequence[str],
     merge: dict[str, Column],
-    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Type-1 upsert where each column of a matched key is computed by ``merge``.
 

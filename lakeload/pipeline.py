@@ -121,7 +121,7 @@ class Load:
             else:
                 state = H.rechain_touched(
                     tbl.read(), events, list(spec.keys), list(spec.order), next_of=spec.next_of, replace_batch=batch_id,
-                    end_col=spec.end_col,
+                    end_col=spec.end_col, max_broadcast_rows=H.BROADCAST_MAX_ROWS,
                 )
             self._write("silver", name, batch_id, state, lambda d, t=tbl: t.commit(d, partition_by=["batch_id"]))
 
@@ -139,7 +139,10 @@ class Load:
             state = H.latest_per_key(m, ["dm_date", "symbol"], ["rec_id"]).select(*cols)
         else:
             rows = H.latest_per_key(m.filter(F.col("record_type") != "D"), ["dm_date", "symbol"], ["cdc_seq", "rec_id"]).select(*cols)
-            state = H.upsert(market.read().filter(F.col("batch_id") != F.lit(batch_id)), rows, ["dm_date", "symbol"])
+            state = H.upsert(
+                market.read().filter(F.col("batch_id") != F.lit(batch_id)), rows, ["dm_date", "symbol"],
+                max_broadcast_rows=H.BROADCAST_MAX_ROWS,
+            )
         self._write("silver", "daily_market", batch_id, state, lambda d: market.commit(d))
 
         p = w.prospects.filter(F.col("batch_id") == F.lit(batch_id))

@@ -2,10 +2,9 @@
 
 ``Warehouse(spark, root)`` builds each table lazily, once, as a DataFrame over the raw
 input tables under ``root``; tables that build on others reuse the same DataFrame objects,
-so one query plan holds each raw scan and each shared step once. The only Spark actions
-run while building are counts of batch-sized join sides, which decide whether such a side
-may be broadcast (``operators.history.batch_side``). The named jobs in the sibling modules
-select from this model.
+so one query plan holds each raw scan and each shared step once. Nothing here runs a Spark
+action (batch-sized join sides are left to adaptive execution's measured-size broadcast).
+The named jobs in the sibling modules select from this model.
 
 Layers (as in a medallion warehouse):
 
