@@ -160,7 +160,7 @@ def rechain_touched(
     replace_batch: int | None = None,
     end_col: str = "end_ts",
     max_broadcast_rows: int | None = None,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Apply one batch of events to a chained event table, re-chaining only touched keys.
 
@@ -170,8 +170,9 @@ def rechain_touched(
     through unchanged. The touched-key set is the size of one batch; it is broadcast when
     its count is within ``max_broadcast_rows`` (or, without a bound, when adaptive
     execution measures it small), so the large state is neither shuffled nor sorted, only
-    the touched keys' rows are. A touched key with more than
-    ``hot_key_rows`` rows is re-chained split into ranges (``lead_by_key``).
+    the touched keys' rows are. With ``hot_key_rows``, a touched key with more rows is
+    re-chained split into ranges (``lead_by_key``); like the count, that pays where the
+    batch is read from a stored, batch-partitioned table.
     """
     key_cols = list(keys)
     if replace_batch is not None:

@@ -121,7 +121,7 @@ class Load:
             else:
                 state = H.rechain_touched(
                     tbl.read(), events, list(spec.keys), list(spec.order), next_of=spec.next_of, replace_batch=batch_id,
-                    end_col=spec.end_col, max_broadcast_rows=H.BROADCAST_MAX_ROWS,
+                    end_col=spec.end_col, max_broadcast_rows=H.BROADCAST_MAX_ROWS, hot_key_rows=H.HOT_KEY_ROWS,
                 )
             self._write("silver", name, batch_id, state, lambda d, t=tbl: t.commit(d, partition_by=["batch_id"]))
 
