@@ -12,10 +12,10 @@ different blocks have the same print, and takes another salt for the prints if t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.corpus import read_table, store, whole_text
+from lakeload.llm.corpus import keep_rows, read_table, store, whole_text
 
 BLOCK_BYTES = 32_768
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -111,22 +111,6 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return each.select("doc_id", "keep_id", "group_size", (F.col("kept") & (F.col("repeat") == 1)).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with an id and text in ``chosen``, with all of their columns.
-
-    ``chosen``: doc_id, text_key, copies. Of rows repeated with id and text, one is kept.
-    """
-    here = (docs["doc_id"].eqNullSafe(chosen["doc_id"])) & (F.xxhash64(whole_text(docs["text"])) == chosen["text_key"])
-    single = docs.join(chosen.where("copies = 1"), here, "left_semi")
-    repeated = docs.join(chosen.where("copies > 1"), here, "left_semi")
-    number = "repeat_of_row"
-    while number in docs.columns:
-        number += "_"
-    order = Window.partitionBy(repeated["doc_id"], F.xxhash64(whole_text(repeated["text"]))).orderBy(F.lit(0))
-    first = repeated.withColumn(number, F.row_number().over(order)).where(F.col(number) == 1).drop(number)
-    return single.unionByName(first)
-
-
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay when exact copies go, with all of their columns."""
     return keep_rows(docs, store(exact_groups(docs).where("kept").select("doc_id", "text_key", "copies"), "kept"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
 from lakeload.llm.components import components
-from lakeload.llm.corpus import document_key, read_table, store, whole_text
+from lakeload.llm.corpus import document_key, keep_rows, read_table, store, whole_text
 
 SHINGLE_WORDS = 5
 ALIKE_PERCENT = 75
@@ -208,3 +208,11 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document its group of near copies, and whether it is the one that stays."""
     groups = near_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id, with all of
+    its columns. Texts without words all stay, once for each id."""
+    groups = near_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    chosen = groups.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"))
+    return keep_rows(docs, store(chosen, "kept"))
