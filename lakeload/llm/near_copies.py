@@ -1,7 +1,7 @@
 """Near copies with an LSH forest over MinHash signatures.
 
 Documents with the same set of five-word shingles are one node. Each tree of the forest
-sorts all nodes by its own eight MinHash values. Nodes that share a prefix there are likely
+sorts all nodes by eight values of their signature, taken in an order of its own. Nodes that share a prefix there are likely
 to be alike: the candidates of a node are its neighbours in that order, which have the
 longest common prefix with it whatever depth its region needs, and the first node of the
 region. A region of thousands of near copies so gives a few candidates per node, not all pairs.
@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from lakeload.llm.components import components
 from lakeload.llm.corpus import document_key, keep_rows, read_table, store, whole_text
@@ -28,16 +28,19 @@ SHINGLE_WORDS = 5
 ALIKE_PERCENT = 75
 # Two texts 75 % alike miss each other in all trees in fewer than one of ten million cases.
 TREES, DEPTH, LEAST_PREFIX, NEIGHBOURS = 32, 8, 3, 2
-# Values compared before the texts are fetched, and the share that must agree: more than five
-# standard deviations under 75 %.
-SKETCH, SKETCH_LEAST = 128, 0.55
+# Values of a signature. This share of them must agree before texts are fetched and compared:
+# more than five standard deviations under 75 %.
+VALUES, LEAST_EQUAL = 128, 0.55
 MEMO_WORDS = 400_000
 
 SET = StructType().add("n", LongType()).add("low", LongType()).add("high", LongType()).add("signature", BinaryType())
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS: dict[bytes, int] = {}
-_MULTIPLIERS = np.random.default_rng(1).integers(0, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
+_RANDOM = np.random.default_rng(1)
+_MULTIPLIERS = _RANDOM.integers(0, 2**32, VALUES, np.uint32) | np.uint32(1)
+# The places in the signature by which each tree sorts.
+ORDERS = [sorted(_RANDOM.permutation(VALUES)[:DEPTH].tolist(), key=lambda i: (i * 37) % VALUES) for _ in range(TREES)]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -68,12 +71,13 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(total)
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """The smallest of the shingles under each of TREES * DEPTH orders, cut to 16 bits."""
-    least = np.full(TREES * DEPTH, 2**64 - 1, np.uint64)
-    for i in range(0, len(found), 2048):
-        least = np.minimum(least, (found[i : i + 2048, None] * _MULTIPLIERS).min(axis=0))
-    return (mixed(least) >> np.uint64(48)).astype(">u2")
+def signature(found: np.ndarray) -> bytes:
+    """The smallest of the shingles under each of VALUES orders, cut to one byte pair."""
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    least = np.full(VALUES, 2**32 - 1, np.uint32)
+    for i in range(0, len(short), 256):
+        least = np.minimum(least, (short[i : i + 256, None] * _MULTIPLIERS).min(axis=0))
+    return (mixed(least * _ODD) >> np.uint64(48)).astype("<u2").tobytes()
 
 
 @F.arrow_udf(SET)
@@ -83,7 +87,7 @@ def set_of(texts: pa.Array) -> pa.Array:
     for text in texts:
         found = shingles(text.as_py())
         low, high = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, mixed(found + _ODD)))
-        rows.append((len(found), low, high, signature(found).tobytes() if len(found) else None))
+        rows.append((len(found), low, high, signature(found) if len(found) else None))
     columns = list(zip(*rows)) or [()] * 4
     types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n", "low", "high", "signature"])
@@ -103,9 +107,19 @@ def alike(first: pa.Array, second: pa.Array) -> pa.Array:
 
 @F.arrow_udf(BooleanType())
 def promising(first: pa.Array, second: pa.Array) -> pa.Array:
-    """Whether enough values of two sketches agree."""
-    x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, SKETCH) for s in (first, second))
-    return pa.array((x == y).mean(axis=1) >= SKETCH_LEAST)
+    """Whether enough values of two signatures agree."""
+    x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, VALUES) for s in (first, second))
+    return pa.array((x == y).mean(axis=1) >= LEAST_EQUAL)
+
+
+@F.arrow_udf(ArrayType(BinaryType()))
+def paths(signatures: pa.Array) -> pa.Array:
+    """Per signature its path in each tree: DEPTH values in the tree's order."""
+    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, VALUES)
+    data = np.ascontiguousarray(values[:, np.array(ORDERS)])
+    width, count = 2 * DEPTH, len(values) * TREES
+    flat = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(np.arange(0, (count + 1) * width, width, dtype=np.int32)), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, count + 1, TREES, dtype=np.int32)), flat)
 
 
 def prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,22 +155,19 @@ def prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def forest_candidates(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes that are close in some tree: a, b, votes (how often)."""
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    path = F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * DEPTH)).alias("path")
-    rows = nodes.select("node", "signature", tree).select("tree", path, "node")
+    rows = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path")).select("tree", "path", "node")
     ordered = rows.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
     pairs = ordered.mapInArrow(prefix_neighbours, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("votes"))
-    sketch = nodes.select("node", F.substring("signature", 1, SKETCH).alias("sketch"))
     for side in ("a", "b"):
-        pairs = pairs.join(sketch.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    return pairs.where(promising("sketch_a", "sketch_b")).select("a", "b", "votes")
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"values_{side}")), side)
+    return pairs.where(promising("values_a", "values_b")).select("a", "b", "votes")
 
 
 def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Links between nodes that are alike, enough of them to connect all that are: a, b.
 
     Each round compares the best supported candidates between parts not yet connected: one
-    for each node at first, then four times as many for each two parts every round, until
+    for each node at first, then more and more for each two parts, until
     none is left.
     """
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "example"), "node")
@@ -179,7 +190,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Data
             left = left.join(part.select(F.col("node").alias(side), F.col("root").alias(f"part_{side}")), side, "left")
             left = left.withColumn(f"part_{side}", F.coalesce(f"part_{side}", side))
         left = store(left.where("part_a != part_b").withColumns({"part_a": F.least("part_a", "part_b"), "part_b": F.greatest("part_a", "part_b")}), "left")
-        share *= 4
+        share *= 16
     return links if links is not None else pairs.select("a", "b")
 
 

@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.corpus import ascii_lower, document_key, read_table, store, whole_text
+from lakeload.llm.corpus import ascii_lower, document_key, listed, read_table, store, whole_text
 
 
 @dataclass(frozen=True)
@@ -142,11 +142,6 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     return texts.select("doc.doc_id", F.array_sort(F.concat(*parts)).alias("spans"))
 
 
-def listed(spans: Column) -> Column:
-    """Spans as text: kind:start:end, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
-
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Number and places of secrets in every document."""
     found = find_secrets(read_table(spark, root, "documents"))

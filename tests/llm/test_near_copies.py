@@ -62,5 +62,6 @@ def test_repeated_rows_and_empty_table(documents):
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(900, 800), (5, 5)], "a long, b long"))
-    found = {r.node: r.root for r in components(links).collect()}
-    assert found == {**dict.fromkeys(range(300), 0), 900: 800, 800: 800}
+    for task_links in (1000, 120):
+        found = {r.node: r.root for r in components(links, task_links).collect()}
+        assert found == {**dict.fromkeys(range(300), 0), 900: 800, 800: 800}
