@@ -19,7 +19,7 @@ def fixed_width(raw: Column, layout: Sequence[tuple[str, int | None, str]], star
     cols = []
     pos = start
     for name, width, kind in layout:
-        length = F.lit(1 << 20) if width is None else F.lit(width)
+        length = F.char_length(raw) if width is None else F.lit(width)
         text = blank_to_null(F.substring(raw, F.lit(pos), length))
         cols.append(typed(text, kind).alias(name))
         if width is not None:

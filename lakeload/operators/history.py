@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.session import run_dir
+
 
 # Largest number of rows of a batch-sized join side (touched keys, a batch's changes)
 # that is shipped to every task; a few million keys make a hash relation of about a hundred
@@ -92,6 +94,10 @@ def lead_by_key(
         .repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in key_list], *ordered)
         .withColumn("_range", F.spark_partition_id())
     )
+    # Ranges are drawn from a sample, so both branches below must see the same drawing.
+    path = run_dir(events.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    ranged = events.sparkSession.read.schema(ranged.schema).parquet(path)
     wr = Window.partitionBy(*key_list, "_range").orderBy(*ordered)
     local = ranged.select(
         "*",

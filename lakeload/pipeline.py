@@ -9,9 +9,10 @@ table is written, never by a second scan.
   overwrite makes re-ingesting a batch replace it.
 * Silver: typed tables and histories. Histories of event tables (trades, cash, watches)
   are re-chained only for the keys a batch touches and committed as a new table version;
-  the market table is upserted by key; holdings and prospects are appended per batch;
+  market, holding and prospect changes are stored by batch, and the current prices and
+  trades are looked up when the facts are built;
   customer and account histories (dimension-sized) are rebuilt from all batches so far.
-  Quality messages of the batch are appended to the message table.
+  Quality messages of the batch replace those of an earlier run of it.
 * Gold: dimensions with unknown members, then facts, rebuilt in full from the current
   silver tables.
 """
@@ -121,29 +122,21 @@ class Load:
             else:
                 state = H.rechain_touched(
                     tbl.read(), events, list(spec.keys), list(spec.order), next_of=spec.next_of, replace_batch=batch_id,
-                    end_col=spec.end_col, max_broadcast_rows=H.BROADCAST_MAX_ROWS, hot_key_rows=H.HOT_KEY_ROWS,
+                    end_col=spec.end_col,
                 )
             self._write("silver", name, batch_id, state, lambda d, t=tbl: t.commit(d, partition_by=["batch_id"]))
 
-        trades = self.current_trades()
         h = w.changes("holding").filter((F.col("batch_id") == F.lit(batch_id)) & (F.col("record_type") != "D"))
-        h = h.join(trades.select("trade_id", "account_id", "symbol", F.col("effective").alias("trade_dts"), "trade_price"), "trade_id", "left")
         path = f"{self.target}/silver/holding_history"
         self._write("silver", "holding_history", batch_id, h,
                     lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
-        market = self.table("daily_market")
-        cols = ["dm_date", "symbol", "close_price", "high_price", "low_price", "volume", "batch_id"]
         m = w.changes("market").filter((F.col("batch_id") == F.lit(batch_id)) & F.col("dm_date").isNotNull() & F.col("symbol").isNotNull())
-        if batch_id < first:
-            state = H.latest_per_key(m, ["dm_date", "symbol"], ["rec_id"]).select(*cols)
-        else:
-            rows = H.latest_per_key(m.filter(F.col("record_type") != "D"), ["dm_date", "symbol"], ["cdc_seq", "rec_id"]).select(*cols)
-            state = H.upsert(
-                market.read().filter(F.col("batch_id") != F.lit(batch_id)), rows, ["dm_date", "symbol"],
-                max_broadcast_rows=H.BROADCAST_MAX_ROWS,
-            )
-        self._write("silver", "daily_market", batch_id, state, lambda d: market.commit(d))
+        if batch_id >= first:
+            m = m.filter(F.col("record_type") != "D")
+        mpath = f"{self.target}/silver/daily_market"
+        self._write("silver", "daily_market", batch_id, H.latest_per_key(m, ["dm_date", "symbol"], ["cdc_seq", "rec_id"]),
+                    lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(mpath))
 
         p = w.prospects.filter(F.col("batch_id") == F.lit(batch_id))
         ppath = f"{self.target}/silver/prospect"
@@ -166,10 +159,18 @@ class Load:
 
         from lakeload.plans.quality import MessageTable, batch_messages
 
-        w.__dict__.update(self.stored_histories())
+        # Rules see customers and accounts as of this batch, also when later ones are loaded.
+        next_batch = w.calendar.effective(F.lit(batch_id + 1))
+        stored = self.stored_histories()
+        for name in ("customer_history", "account_history") if batch_id >= first else ():
+            end = F.when(F.col("end_ts") < next_batch, F.col("end_ts"))
+            stored[name] = stored[name].filter(F.col("effective") < next_batch).withColumns({"end_ts": end, "is_current": end.isNull()})
+        w.__dict__.update(stored)
         msgs = MessageTable(self.spark, f"{self.target}/silver/messages")
-        msgs.ensure()
-        self._write("silver", "messages", batch_id, batch_messages(w).filter(F.col("batch_id") == F.lit(batch_id)), msgs.append)
+        found = batch_messages(w, loading=batch_id).filter(F.col("batch_id") == F.lit(batch_id))
+        path = f"{self.target}/work/messages-{batch_id}"
+        self._write("silver", "messages", batch_id, found, lambda d: d.write.mode("overwrite").parquet(path))
+        msgs.replace(batch_id, self.spark.read.schema(MessageTable.SCHEMA).parquet(path))
 
     def stored_histories(self) -> dict[str, DataFrame]:
         """Customer, account and trade histories as last committed, in the model's columns."""
@@ -200,12 +201,18 @@ class Load:
             "trades_current": self.current_trades(),
             "customer_history": self.table("customers").read(),
             "account_history": self.table("accounts").read(),
-            "market_upserted": self.table("daily_market").read(),
+            "market_upserted": H.latest_per_key(
+                self.spark.read.parquet(f"{self.target}/silver/daily_market"), ["dm_date", "symbol"], ["batch_id"]
+            ).select("dm_date", "symbol", "close_price", "high_price", "low_price", "volume", "batch_id"),
             "finwire_companies": self.table("companies").read(),
             "finwire_securities": self.table("securities").read(),
             "dim_date": self.table("date").read(),
             "trade_types": self.table("trade_type").read(),
             "dim_industry": self.table("industry").read(),
+            "dim_time": self.table("time").read(),
+            "dim_status_type": self.table("status_type").read(),
+            "dim_tax_rate": self.table("tax_rate").read(),
+            "dim_broker": self.table("broker").read(),
         }
         ch = self.table("cash_history").read()
         stored["cash_history"] = ch.filter(F.col("record_type").isin("I", "U")).withColumn("is_current", F.col("superseded_batch").isNull())
@@ -213,16 +220,16 @@ class Load:
         stored["watch_history"] = wh.filter(F.col("record_type").isin("I", "U")).select(
             "customer_id", "symbol", F.col("w_dts").alias("effective"), "end_ts", F.col("end_ts").isNull().alias("is_current"), "action", "batch_id"
         )
-        stored["holding_history"] = self.spark.read.parquet(f"{self.target}/silver/holding_history").withColumn(
-            "qty_change", F.col("after_qty") - F.col("before_qty")
-        )
+        holdings = self.spark.read.parquet(f"{self.target}/silver/holding_history")
+        trades = stored["trades_current"].select("trade_id", "account_id", "symbol", F.col("effective").alias("trade_dts"), "trade_price")
+        stored["holding_history"] = holdings.join(trades, "trade_id", "left").withColumn("qty_change", F.col("after_qty") - F.col("before_qty"))
         w.__dict__.update(stored)
         return w
 
     def gold(self, batch_id: int) -> None:
         """Rebuild all dimensions, then all facts, from the current silver tables."""
         w = self.gold_model()
-        for name in ("dim_date", "dim_trade_type", "dim_industry", "dim_customer", "dim_account", "dim_company", "dim_security",
+        for name in ("dim_date", "dim_time", "dim_status_type", "dim_trade_type", "dim_industry", "dim_tax_rate", "dim_broker", "dim_customer", "dim_account", "dim_company", "dim_security",
                      "fact_trade", "fact_market_history", "fact_cash_balances", "fact_holdings", "fact_watches"):
             tbl = VersionedTable(self.spark, f"{self.target}/gold/{name}")
             self._write("gold", name, batch_id, getattr(w, name), lambda d, t=tbl: t.commit(d))

@@ -58,11 +58,11 @@ class TradeHistoryStore:
 
 
 def _all_batches(w: Warehouse) -> list[int]:
-    return [1, *w._change_batches]
+    return w.batches
 
 
 def trade_history(spark: SparkSession, root: str) -> DataFrame:
-    """Trade history after batches 1-3, built batch by batch through the versioned store."""
+    """Trade history after all batches, built batch by batch through the versioned store."""
     w = Warehouse(spark, root)
     store = TradeHistoryStore(w, run_dir(spark, "trade_history"))
     for b in _all_batches(w):
@@ -164,7 +164,7 @@ def backdated_changes(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     ev = w.trade_events
     order = F.struct(*[F.col(c) for c in TRADE_EVENT_ORDER], F.col("record_type"))
-    batches = w._change_batches
+    batches = w.change_batches
     last = ev.groupBy("trade_id").agg(
         *[F.max(F.when(F.col("batch_id") < F.lit(b), order)).alias(f"_last{b}") for b in batches]
     )
@@ -236,7 +236,7 @@ def version_top10(spark: SparkSession, root: str) -> DataFrame:
 def version_durations(spark: SparkSession, root: str) -> DataFrame:
     """Days each account version was in force; per account total, average and longest."""
     w = Warehouse(spark, root)
-    last = w._change_batches[-1]
+    last = w.batches[-1]
     ref_end = F.to_timestamp(F.date_add(w.calendar.as_of_date(F.lit(last)), 1))
     h = w.account_history
     days = F.datediff(F.to_date(F.coalesce(F.col("end_ts"), ref_end)), F.to_date("effective")).cast("bigint")

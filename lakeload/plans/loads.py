@@ -16,7 +16,7 @@ from lakeload.sources import tables as T
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all batches, re-ingest batch 2, and report stored lines and characters per file."""
     load = Load(spark, root, run_dir(spark, "bronze_ingest"))
-    batches = [1, *load.raw._change_batches]
+    batches = load.raw.batches
     for b in batches:
         load.bronze(b)
     load.bronze(batches[1])
@@ -39,9 +39,9 @@ def historical_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Batches 2 and 3 applied to the tables left by the historical load (ledger of 2 and 3)."""
+    """The change batches applied to the tables left by the historical load, and their ledger."""
     load = Load(spark, root, run_dir(spark, "incremental_load"))
-    batches = [1, *load.raw._change_batches]
+    batches = load.raw.batches
     for b in batches:
         load.run_batch(b)
     return load.ledger_frame().filter(F.col("batch_id") > 1)
@@ -56,9 +56,9 @@ def silver_load_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Load batches 1-3 into silver, then rebuild every dimension and fact from it."""
+    """Load all batches into silver, then rebuild every dimension and fact from it."""
     load = Load(spark, root, run_dir(spark, "gold_rebuild"))
-    batches = [1, *load.raw._change_batches]
+    batches = load.raw.batches
     for b in batches:
         load.bronze(b)
         load.silver(b)
@@ -89,7 +89,7 @@ def schema_align_append(spark: SparkSession, root: str) -> DataFrame:
     changes = w.changes("trade")
     base = align_to(changes.filter(F.col("batch_id") == 1).drop("record_type", "cdc_seq", "rec_id"), stored, keep_unknown=False)
     base.write.mode("overwrite").parquet(path)
-    for b in w._change_batches:
+    for b in w.change_batches:
         incoming = changes.filter(F.col("batch_id") == F.lit(b)).drop("rec_id")
         current = spark.read.option("mergeSchema", "true").parquet(path).schema
         align_to(incoming, current).write.mode("append").parquet(path)

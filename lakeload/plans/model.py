@@ -206,15 +206,25 @@ class Warehouse:
             F.lit(True).alias("is_current"),
             *carried,
         )
-        for b in self._change_batches:
+        for b in self.change_batches:
             rows = t.filter(F.col("batch_id") == F.lit(b)).select("trade_id", "record_type", "trade_dts", *carried)
             state = H.batch_rule_apply(state, rows, ["trade_id"], time_col="trade_dts")
         return state.select(*cols)
 
+    @cached_property
+    def change_batches(self) -> list[int]:
+        """Ids of the incremental batches that any source has lines of, in order."""
+        found = None
+        for name in (*T.PIPE_TABLES, "prospect_lines"):
+            ids = T.read_input(self.spark, self.root, name, self.schemas.get(name)).select(F.col("batch_id").cast("int").alias("batch_id"))
+            found = ids if found is None else found.unionByName(ids)
+        later = found.filter(F.col("batch_id") >= F.lit(self.calendar.first_change_batch)).distinct()
+        return sorted(r.batch_id for r in later.collect())
+
     @property
-    def _change_batches(self) -> list[int]:
-        """Incremental batch ids, in order. The load always has batches 2 and 3."""
-        return [self.calendar.first_change_batch, self.calendar.first_change_batch + 1]
+    def batches(self) -> list[int]:
+        """Ids of all batches: the historical one, then the incremental ones."""
+        return [self.calendar.first_change_batch - 1, *self.change_batches]
 
     # ------------------------------------------------------------------ other histories
     @cached_property
@@ -258,13 +268,8 @@ class Warehouse:
         """Keyed daily market table after all batches (deletes ignored)."""
         m = self.changes("market").filter(F.col("dm_date").isNotNull() & F.col("symbol").isNotNull())
         cols = ["dm_date", "symbol", "close_price", "high_price", "low_price", "volume", "batch_id"]
-        first = self.calendar.first_change_batch
-        state = H.latest_per_key(m.filter(F.col("batch_id") < first), ["dm_date", "symbol"], ["rec_id"]).select(*cols)
-        for b in self._change_batches:
-            batch = m.filter((F.col("batch_id") == F.lit(b)) & (F.col("record_type") != F.lit("D")))
-            batch = H.latest_per_key(batch, ["dm_date", "symbol"], ["cdc_seq", "rec_id"]).select(*cols)
-            state = H.upsert(state, batch, ["dm_date", "symbol"])
-        return state
+        kept = m.filter((F.col("batch_id") < F.lit(self.calendar.first_change_batch)) | (F.col("record_type") != F.lit("D")))
+        return H.latest_per_key(kept, ["dm_date", "symbol"], ["batch_id", "cdc_seq", "rec_id"]).select(*cols)
 
     # ------------------------------------------------------------------ customers
     def _customer_events(self) -> DataFrame:
@@ -362,10 +367,13 @@ class Warehouse:
 
         The accounts a customer owns when it is inactivated come from a first chaining
         without inactivations (an as-of join on customer id and validity interval); the
-        resulting closing events are then chained with all others.
+        resulting closing events are then chained with all others. An account that one
+        inactivation closed stays closed for the next ones until an event opens it again.
         """
         base = self._account_base_events()
-        first = self._account_chain(base)
+        order = [F.col(c).asc_nulls_first() for c in ("effective", "cdc_seq", "rec_id")]
+        states = F.count("status").over(Window.partitionBy("account_id").orderBy(*order))
+        first = self._account_chain(base.withColumn("_state", states))
         inact = self.actions_flat.filter((F.col("action_type") == "INACT") & F.col("customer_id").isNotNull()).select(
             F.col("customer_id").alias("_c"), F.col("action_ts").alias("_t"), F.col("rec_id").alias("_r"), F.col("batch_id").alias("_b")
         )
@@ -375,6 +383,7 @@ class Warehouse:
             & (F.col("effective") <= F.col("_t"))
             & (F.col("end_ts").isNull() | (F.col("_t") < F.col("end_ts"))),
         )
+        open_at = open_at.groupBy("account_id", "_state").agg(F.min(F.struct("_t", "_r", "_b", "_c")).alias("_i")).select("account_id", "_i.*")
         closing = open_at.select(
             "account_id",
             F.col("_t").alias("effective"),
@@ -404,7 +413,7 @@ class Warehouse:
             "account_id", "customer_id", "broker_id", "account_name", "tax_status", "status", F.lit(1).alias("last_batch")
         )
         state = last
-        for b in self._change_batches:
+        for b in self.change_batches:
             rows = H.latest_per_key(
                 self.changes("account").filter((F.col("batch_id") == F.lit(b)) & F.col("account_id").isNotNull()),
                 ["account_id"],

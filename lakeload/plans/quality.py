@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from lakeload.operators.quality import MESSAGE_COLUMNS, Rule, check, to_messages
 from lakeload.plans.model import Warehouse
 from lakeload.session import run_dir
+from lakeload.tables import VersionedTable
 
 INTEGRITY_TABLES = ("customer_history", "account_history", "trade_history", "trade_history_batch_rule")
 
 
 def _batches(w: Warehouse) -> DataFrame:
     """The batches of a load (historical batch and the change batches)."""
-    last = w._change_batches[-1]
+    last = w.batches[-1]
     return w.spark.range(1, last + 1).select(F.col("id").cast("int").alias("batch_id"))
 
 
@@ -231,31 +232,30 @@ def dq_date_id_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 class MessageTable:
-    """Append-only audit message table (Parquet): created empty if missing, appended per run."""
+    """Audit messages by batch; running a batch again replaces its messages."""
 
     SCHEMA = "batch_id int, component_name string, source_table string, severity string, violations bigint, message_text string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.table = VersionedTable(spark, path)
 
-    def ensure(self) -> None:
-        from lakeload.tables import VersionedTable
-
-        fs_table = VersionedTable(self.spark, self.path)
-        if not fs_table._fs.exists(fs_table._Path(self.path)):
-            self.spark.createDataFrame([], self.SCHEMA).write.mode("append").parquet(self.path)
-
-    def append(self, messages: DataFrame) -> None:
-        self.ensure()
-        messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(self.path)
+    def replace(self, batch_id: int, messages: DataFrame) -> None:
+        others = self.read().filter(F.col("batch_id") != F.lit(batch_id))
+        self.table.commit(others.unionByName(messages.select(*MESSAGE_COLUMNS)))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        if self.table.current_version() is None:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.table.read()
 
 
-def batch_messages(w: Warehouse) -> DataFrame:
-    """Message rows of every rule for every batch of the load (violations > 0 only)."""
+def batch_messages(w: Warehouse, loading: int | None = None) -> DataFrame:
+    """Message rows of every rule for every batch of the load (violations > 0 only).
+
+    Rules about whole tables belong to no batch's lines: their messages carry the batch
+    ``loading``, or without it the batch that completed the table.
+    """
     counts = _rule_counts(w)
     src = {
         "customer": F.when(F.col("batch_id") < w.calendar.first_change_batch, F.lit("customer_actions_flat")).otherwise(F.lit("customer_changes")),
@@ -263,7 +263,7 @@ def batch_messages(w: Warehouse) -> DataFrame:
         "trade": F.lit("trade_changes"),
     }
     parts = [to_messages(c.withColumn("source_table", src[k])) for k, c in counts.items()]
-    last = w._change_batches[-1]
+    last = loading or w.batches[-1]
     for name, h in _integrity_tables(w).items():
         n = h.agg(F.count_if(F.col("end_ts") < F.col("effective")).alias("violations"))
         parts.append(
@@ -295,7 +295,7 @@ def batch_messages(w: Warehouse) -> DataFrame:
         n = df.agg(F.count(F.lit(1)).alias("violations"))
         parts.append(
             to_messages(
-                n.select(F.lit(1).alias("batch_id"), F.lit(source).alias("source_table"), F.lit(rule).alias("rule"), F.lit("Alert").alias("severity"), "violations")
+                n.select(F.lit(loading or 1).alias("batch_id"), F.lit(source).alias("source_table"), F.lit(rule).alias("rule"), F.lit("Alert").alias("severity"), "violations")
             )
         )
     out = parts[0]
@@ -315,10 +315,9 @@ def dq_messages(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "dq_messages")
     w = Warehouse(spark, root).stage(base + "/shared")
     table = MessageTable(spark, base + "/messages")
-    table.ensure()
     batch_messages(w).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(base + "/staged")
     staged = spark.read.schema(MessageTable.SCHEMA).parquet(base + "/staged")
-    for b in [1, *w._change_batches]:
-        table.append(staged.filter(F.col("batch_id") == F.lit(b)))
+    for b in w.batches:
+        table.replace(b, staged.filter(F.col("batch_id") == F.lit(b)))
     return table.read()
 

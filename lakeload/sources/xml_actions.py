@@ -112,7 +112,7 @@ def read_action_file(spark: SparkSession, path: str, batch_id: int = 1, row_tag:
     close = f"</{row_tag}>"
     raw = spark.read.option("lineSep", close).text(path)
     start = F.regexp_instr(F.col("value"), F.lit(f"<{row_tag}[\\s>]"))
-    elem = F.when(start > 0, F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit(close)))
+    elem = F.when(start > 0, F.concat(F.substring(F.col("value"), start, F.char_length("value")), F.lit(close)))
     return (
         raw.select(elem.alias("action_xml"), F.monotonically_increasing_id().alias("rec_id"))
         .filter(F.col("action_xml").isNotNull())
