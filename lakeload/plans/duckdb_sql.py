@@ -431,7 +431,7 @@ FINWIRE_FINANCIALS_SQL = f"""
 WITH {_WIRE},
 by_name AS (
   SELECT company_name, cik FROM cmp WHERE company_name IS NOT NULL AND cik IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY pts DESC NULLS LAST, cik DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY pts DESC NULLS LAST, rec_id DESC) = 1
 ),
 fin AS (
   SELECT rec_id, pts,
@@ -451,13 +451,12 @@ QUALIFY row_number() OVER (PARTITION BY cik, year, quarter ORDER BY pts DESC NUL
 
 
 # Latest security record per symbol; the issuer is a ten-digit CIK or the name of a company,
-# resolved through the latest company record (per CIK) of that exact name.
+# resolved through the latest company record of that exact name, of any time.
 FINWIRE_SECURITIES_SQL = f"""
 WITH {_WIRE},
-companies AS (SELECT * FROM ({FINWIRE_COMPANIES_SQL}) c),
 by_name AS (
-  SELECT company_name, cik FROM companies WHERE company_name IS NOT NULL AND cik IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY pts DESC NULLS LAST, cik DESC) = 1
+  SELECT company_name, cik FROM cmp WHERE company_name IS NOT NULL AND cik IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY pts DESC NULLS LAST, rec_id DESC) = 1
 ),
 sec AS (
   SELECT rec_id, pts,

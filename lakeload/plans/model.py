@@ -113,6 +113,16 @@ class Warehouse:
             self._changes[source] = self.spark.read.parquet(path)
         return self
 
+    def up_to(self, batch_id: int) -> "Warehouse":
+        """The trades, customers and accounts as they stood after ``batch_id``.
+
+        Built from this model's typed changes and actions, which are shared when staged.
+        """
+        w = Warehouse(self.spark, self.root, self.calendar, self.schemas, self.hot_key_rows)
+        w._changes = {s: self.changes(s).filter(F.col("batch_id") <= batch_id) for s in ("trade", "customer", "account")}
+        w.__dict__["actions_flat"] = self.actions_flat.filter(F.col("batch_id") <= batch_id)
+        return w
+
     def _chain(self, events: DataFrame, keys, order, **kw) -> DataFrame:
         return H.chain_versions(events, keys, order, hot_key_rows=self.hot_key_rows, **kw)
 
@@ -426,9 +436,10 @@ class Warehouse:
                 "account_name": F.when(is_del, F.col("old_account_name")).otherwise(F.col("new_account_name")),
                 "tax_status": F.when(is_del, F.col("old_tax_status")).otherwise(F.col("new_tax_status")),
                 "status": F.when(is_del, F.lit("INAC")).otherwise(F.col("new_status_id")),
-                "last_batch": F.col("new_batch_id"),
+                # A delete of an unknown account adds no row.
+                "last_batch": F.when(~is_del | F.col("old_last_batch").isNotNull(), F.col("new_batch_id")),
             }
-            state = H.upsert_columns(state, rows, ["account_id"], merge)
+            state = H.upsert_columns(state, rows, ["account_id"], merge).filter(F.col("last_batch").isNotNull())
         return state
 
     # ------------------------------------------------------------------ reference dims
@@ -538,22 +549,29 @@ class Warehouse:
             "address_line2", "postal_code", "city", "state_prov", "country", "ceo_name", "description",
         )
 
-    def _resolve_cik(self, df: DataFrame, companies: DataFrame) -> DataFrame:
-        """Resolve ``co_name_or_cik``: ten digits are a CIK, else a company name."""
+    def _resolve_cik(self, df: DataFrame) -> DataFrame:
+        """Resolve ``co_name_or_cik``: ten digits are a CIK, else the name of a company at any
+        time, so that a renamed company is found by its earlier name too."""
         by_name = H.latest_per_key(
-            companies.filter(F.col("company_name").isNotNull() & F.col("cik").isNotNull()).select("company_name", "cik", "pts"),
+            self.companies_all.filter(F.col("company_name").isNotNull() & F.col("cik").isNotNull()).select("company_name", "cik", "pts", "rec_id"),
             ["company_name"],
-            ["pts", "cik"],
+            ["pts", "rec_id"],
         ).select(F.col("company_name").alias("_name"), F.col("cik").alias("_name_cik"))
         is_cik = F.col("co_name_or_cik").rlike("^[0-9]{10}$")
         j = df.join(by_name, (~is_cik) & (F.col("co_name_or_cik") == F.col("_name")), "left")
         return j.withColumn("cik", F.when(is_cik, F.col("co_name_or_cik")).otherwise(F.col("_name_cik"))).drop("_name", "_name_cik")
 
+    @cached_property
+    def securities_all(self) -> DataFrame:
+        return self._resolve_cik(self._finwire_records("SEC", L.FINWIRE_SEC))
+
+    @cached_property
+    def financials_all(self) -> DataFrame:
+        return self._resolve_cik(self._finwire_records("FIN", L.FINWIRE_FIN))
+
     @cached_property
     def finwire_securities(self) -> DataFrame:
-        s = self._finwire_records("SEC", L.FINWIRE_SEC).filter(F.col("symbol").isNotNull())
-        s = H.latest_per_key(s, ["symbol"], ["pts", "rec_id"])
-        s = self._resolve_cik(s, self.finwire_companies)
+        s = H.latest_per_key(self.securities_all.filter(F.col("symbol").isNotNull()), ["symbol"], ["pts", "rec_id"])
         return s.select(
             "symbol", "pts", "issue_type", "status", "name", "exchange_id", "shares_outstanding",
             "first_trade_date", "first_trade_exchange", "dividend", "cik",
@@ -561,8 +579,7 @@ class Warehouse:
 
     @cached_property
     def finwire_financials(self) -> DataFrame:
-        f = self._resolve_cik(self._finwire_records("FIN", L.FINWIRE_FIN), self.companies_all)
-        f = f.filter(F.col("cik").isNotNull())
+        f = self.financials_all.filter(F.col("cik").isNotNull())
         f = H.latest_per_key(f, ["cik", "year", "quarter"], ["pts", "rec_id"])
         return f.select(
             "cik", "year", "quarter", "pts", "qtr_start_date", "posting_date", "revenue", "earnings", "eps", "diluted_eps",

@@ -98,7 +98,7 @@ def distinct_actions(flat: DataFrame) -> DataFrame:
     to the first action in file order."""
     from lakeload.operators.history import first_per_key
 
-    return first_per_key(flat, ACTION_KEY, ["rec_id"])
+    return first_per_key(flat, ACTION_KEY, ["batch_id", "rec_id"])
 
 
 def read_action_file(spark: SparkSession, path: str, batch_id: int = 1, row_tag: str = "Action") -> DataFrame:
