@@ -60,3 +60,19 @@ def test_running_batches_again_changes_nothing(spark, scratch):
         whole = job(spark, root)
         stored = getattr(gold, name).select(*whole.columns)
         assert whole.exceptAll(stored).count() == 0 and stored.exceptAll(whole).count() == 0, name
+
+
+def test_deleting_an_unknown_account_adds_no_row(spark):
+    w = Warehouse(spark, data_dir("sf0.001"))
+    before = w.account_upserted.select("account_id", "last_batch").collect()
+    known = before[0].account_id
+    changes = w.changes("account")
+    # Made-up deletes of the last batch: one account that exists and one that never did.
+    last = changes.filter(F.col("batch_id") == w.batches[-1]).limit(1).withColumns({"record_type": F.lit("D"), "cdc_seq": F.lit(10**9)})
+    more = last.withColumn("account_id", F.explode(F.array(F.lit(known), F.lit(-5).cast("bigint"))))
+    again = Warehouse(spark, data_dir("sf0.001"))
+    again.__dict__["account_history"] = w.account_history
+    again._changes["account"] = changes.unionByName(more)
+    after = {r.account_id: r for r in again.account_upserted.collect()}
+    assert set(after) == {r.account_id for r in before}
+    assert (after[known].status, after[known].last_batch) == ("INAC", w.batches[-1])
