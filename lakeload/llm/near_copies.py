@@ -6,6 +6,10 @@ to be alike: the candidates of a node are its neighbours in that order, which ha
 longest common prefix with it whatever depth its region needs, and the first node of the
 region. A region of thousands of near copies so gives a few candidates per node, not all pairs.
 
+What these leave apart is compared next. In a crowded region all nodes outside the part of its
+most linked node meet that node, which joins the separate copies of one original. Then all
+nodes that share a region but are still in different parts meet each other.
+
 Candidates are compared on their full shingle sets, best supported first. One that joins
 two nodes already known to be connected need not be compared, all others are.
 """
@@ -13,6 +17,7 @@ two nodes already known to be connected need not be compared, all others are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +31,16 @@ from lakeload.llm.corpus import document_key, keep_rows, read_table, store, whol
 
 SHINGLE_WORDS = 5
 ALIKE_PERCENT = 75
-# Two texts 75 % alike miss each other in all trees in fewer than one of ten million cases.
+# Two texts 75 % alike share no region of any tree in fewer than one of ten million cases.
 TREES, DEPTH, LEAST_PREFIX, NEIGHBOURS = 32, 8, 3, 2
 # Values of a signature. This share of them must agree before texts are fetched and compared:
 # more than five standard deviations under 75 %.
 VALUES, LEAST_EQUAL = 128, 0.55
 MEMO_WORDS = 400_000
+# Regions with more nodes first meet their most linked node, for so many rounds at most.
+CROWDED, HUB_ROUNDS = 50, 5
+# Nodes of a region that one task holds; larger regions are compared block by block.
+BLOCK = 4096
 
 SET = StructType().add("n", LongType()).add("low", LongType()).add("high", LongType()).add("signature", BinaryType())
 
@@ -153,28 +162,33 @@ def prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def supported(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Distinct pairs whose signatures agree enough: a, b, votes (how often they came)."""
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("votes"))
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"values_{side}")), side)
+    return pairs.where(promising("values_a", "values_b")).select("a", "b", "votes")
+
+
 def forest_candidates(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes that are close in some tree: a, b, votes (how often)."""
     rows = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path")).select("tree", "path", "node")
     ordered = rows.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
-    pairs = ordered.mapInArrow(prefix_neighbours, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("votes"))
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"values_{side}")), side)
-    return pairs.where(promising("values_a", "values_b")).select("a", "b", "votes")
+    return supported(ordered.mapInArrow(prefix_neighbours, "a long, b long"), nodes)
 
 
-def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Links between nodes that are alike, enough of them to connect all that are: a, b.
 
-    Each round compares the best supported candidates between parts not yet connected: one
-    for each node at first, then more and more for each two parts, until
-    none is left.
+    ``pairs`` join parts that the ``known`` links leave apart. Each round compares the best
+    supported candidates between parts not yet connected: one for each node at first, then
+    more and more for each two parts, until none is left.
     """
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "example"), "node")
     texts = docs.select(document_key(docs).alias("example"), whole_text(docs["text"]).alias("text"))
-    texts = store(texts.join(involved, "example").select("node", "text"), "texts")
-    links, part = None, None
-    left, share = pairs.withColumns({"part_a": F.col("a"), "part_b": F.col("b")}), 1
+    links, left, share = None, pairs, 1
+    if not left.isEmpty():
+        texts = store(texts.join(involved, "example").select("node", "text"), "texts")
     while not left.isEmpty():
         by = ["b"] if links is None else ["part_a", "part_b", F.pmod(F.xxhash64("a", "b"), F.lit(share))]
         best = left.groupBy(*by).agg(F.max(F.struct("votes", "a", "b")).alias("best")).select("best.a", "best.b")
@@ -184,7 +198,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Data
             compared = compared.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
         found = store(compared.where(alike("text_a", "text_b")).select("a", "b").distinct(), "alike")
         links = found if links is None else links.unionByName(found)
-        part = components(links)
+        part = components(links if known is None else links.unionByName(known))
         left = left.select("a", "b", "votes").join(chosen, ["a", "b"], "left_anti")
         for side in ("a", "b"):
             left = left.join(part.select(F.col("node").alias(side), F.col("root").alias(f"part_{side}")), side, "left")
@@ -194,6 +208,83 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Data
     return links if links is not None else pairs.select("a", "b")
 
 
+def open_regions(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (region, node) of regions that links do not connect, with each node's part."""
+    part = components(links).withColumnRenamed("root", "part")
+    rows = rows.select("region", "node").join(part, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    several = rows.groupBy("region").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    return store(rows.join(several.select("region"), "region"), "regions")
+
+
+def apart_but_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs in different parts whose signatures agree enough, among rows (group, side, node,
+    part, signature) sorted by group. Rows of one side do not meet, but for side -1."""
+    rows = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            if not batch.num_rows:
+                continue
+            new = [batch[c].to_numpy() for c in ("group", "side", "node", "part")]
+            new.append(np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, VALUES))
+            rows = new if rows is None else [np.concatenate(x) for x in zip(rows, new)]
+        if rows is None:
+            return
+        # The last group may go on in the next batch.
+        end = len(rows[0]) if batch is None else int(np.searchsorted(rows[0], rows[0][-1]))
+        group, side, node, part, values = (x[:end] for x in rows)
+        rows = [x[end:] for x in rows]
+        first, step = np.arange(end), 1
+        while True:
+            first = first[first < end - step]
+            first = first[group[first] == group[first + step]]
+            if not len(first):
+                break
+            x = first[(part[first] != part[first + step]) & ((side[first] < 0) | (side[first] != side[first + step]))]
+            x = x[(values[x] == values[x + step]).mean(axis=1) >= LEAST_EQUAL] if len(x) else x
+            if len(x):
+                a, b = node[x], node[x + step]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            step += 1
+
+
+def pairs_left(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All pairs in different parts of a region that look alike: a, b, votes (how often).
+
+    A region of several blocks is dealt out as pairs of blocks, so no task holds all of it.
+    """
+    blocks = rows.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = rows.join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    group = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("group")
+    side = F.when(F.col("block") == F.col("other"), F.lit(-1)).otherwise(F.col("block")).cast("long").alias("side")
+    dealt = dealt.select(group, side, "node", "part").join(nodes.select("node", "signature"), "node")
+    ordered = dealt.select("group", "side", "node", "part", "signature").repartition("group").sortWithinPartitions("group")
+    return ordered.mapInArrow(apart_but_similar, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("votes"))
+
+
+def all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links that connect all nodes which share a region and are alike: a, b."""
+    links = confirmed_links(docs, nodes, store(forest_candidates(nodes), "pairs"))
+    places = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path"))
+    rows = open_regions(places.select(F.xxhash64("tree", F.substring("path", 1, 2 * LEAST_PREFIX)).alias("region"), "node"), links)
+    for _ in range(HUB_ROUNDS):
+        linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+        crowded = rows.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("region")
+        hubs = rows.join(crowded, "region").join(linked, "node", "left").groupBy("region")
+        hubs = hubs.agg(F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node", "part")).alias("hub"))
+        hubs = store(hubs.select("region", F.col("hub.node").alias("a"), F.col("hub.part").alias("part_a")), "hubs")
+        if hubs.isEmpty():
+            break
+        met = rows.join(hubs, "region").where("part != part_a").select("a", F.col("node").alias("b"))
+        more = confirmed_links(docs, nodes, store(supported(met, nodes), "pairs"), links)
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        # A hub has met all others of its region.
+        rows = open_regions(rows.join(hubs.select("region", F.col("a").alias("node")), ["region", "node"], "left_anti"), links)
+    return links.unionByName(confirmed_links(docs, nodes, store(pairs_left(rows, nodes), "pairs"), links))
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents connected by near copies, one row per row of ``docs``.
 
@@ -206,7 +297,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     identity = ["n", "low", "high"]
     nodes = found.where("n > 0").groupBy(*identity).agg(F.min("key").alias("example"), F.min("key.doc_id").alias("first_id"), F.min("signature").alias("signature"))
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    links = confirmed_links(docs, nodes, store(forest_candidates(nodes), "pairs"))
+    links = all_links(docs, nodes)
     rooted = nodes.select(*identity, "node", "first_id").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select(*identity, "component_id")

@@ -53,6 +53,26 @@ def test_groups_match_all_pairs(documents):
     assert [found[i + 1] for i in range(len(texts))] == expected(texts)
 
 
+def separate_edits(pick, base, copies):
+    """Made-up texts, each about 80 % like ``base`` and 65 % like each other; ``base`` is last."""
+    texts = []
+    for _ in range(copies):
+        copy = list(base)
+        for i in range(0, 440, 40):
+            copy[i + pick.randrange(40)] = f"new{pick.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    return [*texts, " ".join(base)]
+
+
+def test_separate_edits_meet_their_original(documents):
+    pick = random.Random(5)
+    first, second = ([f"{name}{i}" for i in range(460)] for name in "xy")
+    # A third of the words is common to both originals.
+    texts = separate_edits(pick, first, 500) + separate_edits(pick, first[:150] + second[150:], 120)
+    found = {r.doc_id: r.component_id for r in near_groups(documents(texts)).collect()}
+    assert [found[i] for i in range(1, 623)] == [1] * 501 + [502] * 121
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(4, "a b"), (4, "a b"), (None, "a b"), (4, "other"), (None, None)]
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in near_groups(documents(rows)).collect())
