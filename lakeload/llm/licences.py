@@ -4,12 +4,17 @@ A passage is a line, or a block of lines between empty ones. Its normalised word
 a set of word pairs, and so do a template's. Twice the common pairs by the sum of both
 sizes is the Dice coefficient, which cannot reach a threshold when the sizes differ too much:
 most templates are ruled out for a passage by its number of words alone.
+
+A notice within a longer passage, or wrapped over lines of one, is found as a run of words.
+Such a run has so many pairs of its template that one of the template's rare pairs is always
+among them: only around those are runs compared.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +23,17 @@ from pyspark.sql import functions as F
 from lakeload.llm.corpus import read_table, whole_text
 
 LEAST_DICE = 0.8
-# Notices by which texts state their licence, with the licence's SPDX identifier.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+_GNU = (
+    "is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; "
+    "either version {} of the License, or (at your option) any later version."
+)
+# Notices and licence texts by which texts state their licence, with the licence's SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -34,8 +49,31 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Proprietary", "All rights reserved."),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        _BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
+    ("GPL-2.0", _GNU.format("General Public", "2")),
+    ("GPL-3.0", _GNU.format("General Public", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public", "3")),
 ]
 
+_COMMON = frozenset("a all and any are by following for in is it list may must of or that the this to under use with you".split())
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 
@@ -54,6 +92,12 @@ class Scanner:
         self.pairs = {pair for t in self.templates for pair in t[2]}
         # A passage of n words has at most n + 1 pairs; a word has one character at least.
         self.shortest = 2 * (min(self.sizes, default=0) * self.ratio - 1) - 1
+        # A run alike enough lacks fewer pairs of a template than these rare ones are.
+        self.rare: dict[tuple[str, str], list[int]] = {}
+        for i, (size, _, pairs) in enumerate(self.templates):
+            inner = sorted((p for p in pairs if all(p)), key=lambda p: (sum(w in _COMMON for w in p), p))
+            for pair in inner[: size - ceil(size * self.ratio) + 1]:
+                self.rare.setdefault(pair, []).append(i)
 
     def best(self, passage: str) -> tuple[float, str] | None:
         """The most similar template, the first by name among equals."""
@@ -69,6 +113,48 @@ class Scanner:
         dice, name = min(found, key=lambda f: (-f[0], f[1]))
         return (dice, name) if dice >= self.least else None
 
+    def runs(self, text: str) -> list[tuple[int, int, str, float]]:
+        """Runs of words that are alike to a template: start, end, licence, dice. Of those that
+        overlap, the one with the most pairs in common stays."""
+        words = _WORD.findall(text.lower())
+        if self.rare.keys().isdisjoint(zip(words, words[1:])):
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in places]
+        found, done = [], {}
+        for at, pair in enumerate(zip(words, words[1:])):
+            for i in self.rare.get(pair, ()):
+                # Each first word is tried once for a template.
+                longest = int(self.templates[i][0] / self.ratio)
+                for first in range(max(at + 2 - longest, done.get(i, 0)), at + 1):
+                    if run := self._run(words, first, i, longest):
+                        found.append((*run, first, i))
+                done[i] = at + 1
+        taken, kept = bytearray(len(words)), []
+        for common, dice, last, first, i in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[4])):
+            if not any(taken[first : last + 1]):
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                kept.append((places[first][0], places[last][1], self.templates[i][1], dice))
+        return kept
+
+    def _run(self, words: list[str], first: int, i: int, longest: int) -> tuple[int, float, int] | None:
+        """The best run from a first word on: common pairs, dice, last word."""
+        size, _, pairs = self.templates[i]
+        begins = ("", words[first]) in pairs
+        if not begins and tuple(words[first : first + 2]) not in pairs:
+            return None
+        best, seen, common = None, set(), int(begins)
+        for last in range(first + 1, min(first + longest, len(words))):
+            pair = (words[last - 1], words[last])
+            if pair not in seen:
+                seen.add(pair)
+                common += pair in pairs
+            both = common + ((words[last], "") in pairs)
+            dice = 2 * both / (len(seen) + 2 + size)
+            if dice >= self.least and (best is None or (dice, both) > (best[1], best[0])):
+                best = (both, dice, last)
+        return best
+
     def scan(self, text: str) -> list[dict]:
         passages, at, lines, block = [], 0, 0, 0
         for line in [*text.split("\n"), ""]:
@@ -82,6 +168,9 @@ class Scanner:
             at += len(line) + 1
         found = ((start, passage, self.best(passage)) for start, passage in passages)
         rows = [{"start": s, "end": s + len(p), "licence": b[1], "dice": b[0]} for s, p, b in found if b]
+        for start, end, licence, dice in self.runs(text):
+            if all(end <= r["start"] or r["end"] <= start for r in rows):
+                rows.append({"start": start, "end": end, "licence": licence, "dice": dice})
         return sorted(rows, key=lambda r: (r["start"], r["end"]))
 
 
