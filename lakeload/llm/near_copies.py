@@ -22,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
@@ -285,36 +285,46 @@ def all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.unionByName(confirmed_links(docs, nodes, store(pairs_left(rows, nodes), "pairs"), links))
 
 
+def rank(key: str) -> Column:
+    """Order of the rows of a group: by id, missing ones last, then by text."""
+    return F.struct(F.col(f"{key}.doc_id").isNull().alias("no_id"), F.col(f"{key}.doc_id"), F.col(f"{key}.text_key"))
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents connected by near copies, one row per row of ``docs``.
 
     Columns: doc_id, text_key, n_shingles, component_id (the smallest id that links lead
-    to). Texts without words, missing ones among them, are linked with nothing: their
-    component is their own id.
+    to), kept (whether the row has the group's smallest id and, among those, the smallest
+    text_key). Texts without words, missing ones among them, are linked with nothing: their
+    component is their own id, and all are kept.
     """
     found = docs.select(document_key(docs).alias("key"), set_of(whole_text(docs["text"])).alias("set"))
     found = store(found.select("key", "set.*"), "sets")
     identity = ["n", "low", "high"]
-    nodes = found.where("n > 0").groupBy(*identity).agg(F.min("key").alias("example"), F.min("key.doc_id").alias("first_id"), F.min("signature").alias("signature"))
+    nodes = found.where("n > 0").groupBy(*identity).agg(F.min("key").alias("example"), F.min(rank("key")).alias("first"), F.min("signature").alias("signature"))
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     links = all_links(docs, nodes)
-    rooted = nodes.select(*identity, "node", "first_id").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select(*identity, "component_id")
+    rooted = nodes.select(*identity, "node", "first").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("chosen"))
+    groups = rooted.join(smallest, "root").select(*identity, "chosen")
     return found.join(groups, identity, "left").select(
-        "key.doc_id", "key.text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key.doc_id")).alias("component_id")
+        "key.doc_id",
+        "key.text_key",
+        F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("chosen.doc_id")).otherwise(F.col("key.doc_id")).alias("component_id"),
+        ((F.col("n") == 0) | rank("key").eqNullSafe(F.col("chosen"))).alias("kept"),
     )
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document its group of near copies, and whether it is the one that stays."""
     groups = near_groups(read_table(spark, root, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all of
-    its columns. Texts without words all stay, once for each id."""
-    groups = near_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    """One document of each group of near copies, the one with the smallest id and text key,
+    with all of its columns. Texts without words all stay, once for each id."""
+    groups = near_groups(docs).where("kept")
     chosen = groups.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"))
     return keep_rows(docs, store(chosen, "kept"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from lakeload.llm.components import components
-from lakeload.llm.near_copies import near_groups
+from lakeload.llm.near_copies import near_groups, without_near_copies
 
 
 def shingle_set(text):
@@ -80,6 +80,13 @@ def test_repeated_rows_and_empty_table(documents):
     assert near_groups(documents([])).collect() == []
 
 
+def test_one_row_stays_of_a_group_with_one_id_or_none(documents):
+    base = [f"w{i}" for i in range(100)]
+    other = [f"v{i}" for i in range(100)]
+    rows = [(7, " ".join([*base, end])) for end in "abc"] + [(None, " ".join([*other, end])) for end in "abc"]
+    assert sorted(r.doc_id or 0 for r in without_near_copies(documents(rows)).collect()) == [0, 7]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(900, 800), (5, 5)], "a long, b long"))
     for task_links in (1000, 120):
