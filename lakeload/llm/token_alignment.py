@@ -16,92 +16,109 @@ out by their second id and the second pass is made once for each part.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from lakeload.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 from lakeload.llm.corpus import read_table, store, whole_text
 from lakeload.llm.pair_table import PerfectHash
 from lakeload.llm.piece_model import SPACE, PieceModel, SharedPieceModel
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-# Characters of text that a task aligns at a time, and of words that it encodes in one call.
-TEXT_SHARE, CALL_LENGTH = 4_000_000, 50_000
+# Bytes of text whose words a task aligns at a time, and words that it encodes in one call.
+TEXT_SHARE, CALL_WORDS = 16_000_000, 200
 # Distinct pairs that all tasks hold at a time (some tens of MB).
 SLICE_PAIRS = 2_000_000
 # Partial sums of the pair counts, and how many of them are added at a time.
 LEAVES, FAN = 64, 8
 
-before_word = re.compile(rf"(?<=[^\s{SPACE}])(?=[ \n])").split
+# A word with the white space before it, which begins with a space or a line feed.
+split_words = re.compile(rf".[^ \n]*(?:(?<=[\s{SPACE}])[ \n][^ \n]*)*", re.DOTALL).findall
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 class Aligned:
-    """Words with the ids of both tokenizers: numbers per word (tokens of each, groups,
-    links), the links as (word, pair) and each word's groups as text."""
+    """Words with the ids of both tokenizers, linked: each link's word and pair of ids."""
 
     def __init__(self, words: Sequence[str], pair: LoadedPair) -> None:
-        a, b = pair.encode(words)
-        end_a, end_b = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
-        end = np.cumsum([len(word.encode()) for word in words])
-        links, groups = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b, assume_unique=True)
-        self.word = np.searchsorted(end, links)
-        self.pair = a[np.searchsorted(end_a, links)] * len(pair.size_b) + b[np.searchsorted(end_b, links)]
-        self.numbers = np.column_stack([np.bincount(np.searchsorted(end, x), minlength=len(end)) for x in (end_a, end_b, groups, links)])
+        self.shown = pair.shown
+        self.a, self.b = a, b = pair.encode(words)
+        self.end_a, self.end_b = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
+        self.end = np.cumsum([len(word) if word.isascii() else len(word.encode()) for word in words])
+        # Both are in order, so this merges them; an end of both tokenizers comes twice.
+        ends = np.sort(np.concatenate([self.end_a, self.end_b]), kind="stable")
+        again = np.diff(ends, prepend=0) == 0
+        self.links, self.groups = ends[~again], ends[again]
+        self.word = np.searchsorted(self.end, self.links)
+        self.pair = a[np.searchsorted(self.end_a, self.links)] * len(pair.size_b) + b[np.searchsorted(self.end_b, self.links)]
+
+    def numbers(self) -> list[np.ndarray]:
+        """Per word: tokens of each tokenizer, groups, links."""
+        return [np.diff(np.searchsorted(ends, self.end, "right"), prepend=0) for ends in (self.end_a, self.end_b, self.groups, self.links)]
+
+    def texts(self) -> list[str]:
+        """Per word: the ids of its groups as text."""
         # Tokens by group, those of the first tokenizer before the other's.
-        side = np.concatenate([2 * np.searchsorted(groups, end_a), 2 * np.searchsorted(groups, end_b) + 1])
+        side = np.concatenate([2 * np.searchsorted(self.groups, self.end_a), 2 * np.searchsorted(self.groups, self.end_b) + 1])
         order = np.argsort(side, kind="stable")
-        side, ids = side[order], np.concatenate([a, b])[order]
+        side, ids = side[order], np.concatenate([self.a, self.b])[order]
         after = np.where(np.diff(side, append=side[-1] + 1) == 0, 0, 1 + side % 2)
-        shown = [f"{i}{',|;'[mark]}" for i, mark in zip(ids.tolist(), after.tolist())]
-        last = np.cumsum(self.numbers[:, :2].sum(axis=1)).tolist()
-        self.groups = ["".join(shown[i:j]) for i, j in zip([0, *last], last)]
+        shown = self.shown[after, ids].tolist()
+        last = sum(np.searchsorted(ends, self.end, "right") for ends in (self.end_a, self.end_b)).tolist()
+        return ["".join(shown[i:j]) for i, j in zip([0, *last], last)]
 
 
 class LoadedPair:
     """Both tokenizers in one process, with the number of bytes of each of their tokens."""
 
-    def __init__(self, first: tokenizers.Tokenizer, second: PieceModel) -> None:
-        self.first, self.second = first, second
-        first.encode_special_tokens = True
-        # One character stands for each byte of a token.
-        self.size_a = np.array([len(first.id_to_token(i)) for i in range(first.get_vocab_size())])
+    def __init__(self, byte_level: str, second: PieceModel) -> None:
+        self.second = second
+        names, merges = (json.loads(byte_level)["model"][key] for key in ("vocab", "merges"))
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        if any(names[a + b] != names[merges[0][0] + merges[0][1]] + i for i, (a, b) in enumerate(merges)):
+            raise ValueError("the ids do not follow the order of the merges")
+        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
+        ranks = {bytes(byte_of[c] for c in name): i for name, i in names.items()}
+        self.first = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.size_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size_a[list(ranks.values())] = [len(token) for token in ranks]
         library = second.library
         tokens = (library.id_to_piece(i).replace(SPACE, " ") for i in range(library.vocab_size()))
         self.size_b = np.array([1 if library.is_byte(i) else len(token.encode()) for i, token in enumerate(tokens)])
+        # Each id as text with what may follow it.
+        ids = range(max(len(self.size_a), len(self.size_b)))
+        self.shown = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], object)
 
     def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers for all words in turn."""
-        calls, length = [[]], 0
-        for word in words:
-            calls[-1].append(word)
-            length += len(word)
-            # White space at the end of a text depends on what follows.
-            if word[-1].isspace() or length >= CALL_LENGTH:
-                calls.append([])
-                length = 0
-        texts = ["".join(call) for call in calls if call]
-        a = [i for text in texts for i in self.first.encode(text, add_special_tokens=False).ids]
-        b = [i for ids in self.second.encode(texts) for i in ids]
-        return np.array(a, np.int64), np.array(b, np.int64)
+        # White space at the end of a text depends on what follows.
+        ends = {i for i, word in enumerate(words, 1) if word[-1].isspace()}
+        cuts = sorted({*range(0, len(words), CALL_WORDS), len(words), *ends})
+        texts = ["".join(words[i:j]) for i, j in zip(cuts, cuts[1:])]
+        return tuple(
+            np.fromiter(chain.from_iterable(ids), np.int64) for ids in (map(self.first.encode_ordinary, texts), self.second.encode(texts))
+        )
 
 
 _LOADED: dict[str, LoadedPair] = {}
 
 
 class TokenizerPair:
-    """Sends a byte-level BPE of the tokenizers library and a sentencepiece model to the
-    executors; each Python worker loads them once."""
+    """Sends a byte-level BPE (a JSON file of the tokenizers library) and a sentencepiece model
+    to the executors; each Python worker loads them once."""
 
     def __init__(self, spark: SparkSession, byte_level: str | None = None, pieces: str | None = None) -> None:
         """Paths of the two vocabulary files, by default those in the folder TOKENIZER_DIR."""
@@ -113,14 +130,14 @@ class TokenizerPair:
 
     def load(self) -> LoadedPair:
         if self.key not in _LOADED:
-            _LOADED[self.key] = LoadedPair(tokenizers.Tokenizer.from_str(self.data.value), self.pieces.load())
+            _LOADED[self.key] = LoadedPair(self.data.value, self.pieces.load())
         return _LOADED[self.key]
 
 
 def words_of(text: str | None) -> list[str]:
     """The text after a space, cut before the white space that follows a word. None for texts
     with the character that stands for spaces: the tokens do not give such a text back."""
-    return before_word(" " + text) if text and SPACE not in text else []
+    return split_words(" " + text) if text and SPACE not in text else []
 
 
 def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
@@ -216,23 +233,22 @@ def counted(docs: DataFrame, tokenizer_pair: TokenizerPair, shared) -> DataFrame
         loaded, counts = tokenizer_pair.load(), shared.value
         for rows, texts in shares(batches):
             split = [words_of(text) for text in texts]
-            places = {word: i for i, word in enumerate(dict.fromkeys(word for words in split for word in words))}
-            numbers, groups = np.zeros((len(texts), 6), np.int64), [""] * len(texts)
+            ends = np.cumsum([0, *map(len, split)])
+            places = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+            numbers, groups = np.zeros((len(NUMBERS), len(texts)), np.int64), [""] * len(texts)
             if places:
                 aligned = Aligned(list(places), loaded)
                 known, at = counts.places.find(aligned.pair)
-                word = aligned.word[known]
-                sums = [np.zeros(len(places), np.int64) for _ in range(2)]
-                np.add.at(sums[0], word, counts.best[at])
-                np.add.at(sums[1], word, counts.counts[at])
-                each = np.column_stack([aligned.numbers, *sums])
-                for i, words in enumerate(split):
-                    at = [places[word] for word in words]
-                    numbers[i] = each[at].sum(axis=0)
-                    groups[i] = "".join([aligned.groups[j] for j in at])[:-1]
+                word, found = aligned.word[known], aligned.texts()
+                sums = [np.bincount(word, values[at], len(places)).astype(np.int64) for values in (counts.best, counts.counts)]
+                at = np.fromiter(map(places.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
+                for i, each in enumerate([*aligned.numbers(), *sums]):
+                    numbers[i] = np.diff(np.append(0, np.cumsum(each[at]))[ends])
+                text_of = dict(zip(places, found)).__getitem__
+                groups = ["".join(map(text_of, words))[:-1] for words in split]
             for i in (4, 5):
-                numbers[:, i] += rows[NUMBERS[i]].to_numpy()
-            columns = [rows["doc_id"], rows["text"], *numbers.T, pa.array(groups, pa.string())]
+                numbers[i] += rows[NUMBERS[i]].to_numpy()
+            columns = [rows["doc_id"], rows["text"], *numbers, pa.array(groups, pa.string())]
             yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "text", *NUMBERS, "groups"])
 
     schema = StructType([docs.schema["doc_id"]]).add("text", StringType())

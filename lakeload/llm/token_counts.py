@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lakeload.llm.corpus import read_table, store, whole_text
 from lakeload.llm.piece_model import SharedPieceModel
 
-# Words whose counts every task holds (some MB, as long words are held by their hash).
-FREQUENT_WORDS = 65_536
+# Words whose counts every task holds (tens of MB, as long words are held by their hash).
+FREQUENT_WORDS = 262_144
 # Longer words are known by their hash, which has 64 digits.
 NAME_LENGTH = 40
 # Distinct words that a task gathers before it passes their counts on.
