@@ -7,46 +7,53 @@ from pyspark.sql import functions as F
 
 from lakeload.operators import history as H
 from lakeload.operators import temporal as TP
+from lakeload.part_tables import KeyedTable
 from lakeload.plans.model import TRADE_EVENT_ORDER, TRADE_VERSION_COLS, Warehouse
 from lakeload.session import run_dir
-from lakeload.tables import VersionedTable
 
 TRADE_HISTORY_COLS = ["trade_id", "effective", "end_ts", "is_current", *TRADE_VERSION_COLS]
 
 
 # ---------------------------------------------------------------------- trade history store
 class TradeHistoryStore:
-    """Trade history kept as a versioned table of chained change events.
+    """Trade history kept as a table of chained change events, in buckets of trades.
 
     The stored table holds every placed change event (deletes included, so a later batch
-    can re-chain a key correctly) with its ``end_ts``, partitioned by batch. Applying a
-    batch re-chains only the trades it touches and commits the whole result as one new
-    table version; re-applying a batch first drops that batch's events, so a re-run after a
-    stop (or a second run) gives the same table.
+    can re-chain a key correctly) with its ``end_ts``. Applying a batch reads and writes only
+    the buckets with trades that it touches, and re-chains only those trades; re-applying a
+    batch first drops that batch's events, so a re-run after a stop (or a second run) gives
+    the same table.
     """
 
     def __init__(self, warehouse: Warehouse, path: str):
         self.w = warehouse
-        self.table = VersionedTable(warehouse.spark, path)
+        self.table = KeyedTable(warehouse.spark, path, ["trade_id"])
 
     def batch_events(self, batch_id: int) -> DataFrame:
         return self.w.trade_events.filter(F.col("batch_id") == F.lit(batch_id))
 
-    def next_state(self, batch_id: int) -> DataFrame:
+    def next_state(self, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """The rows of all buckets that the batch touches, with it applied, and those buckets."""
         events = self.batch_events(batch_id)
-        if self.table.current_version() is None:
-            return H.chain_events(events, ["trade_id"], TRADE_EVENT_ORDER, next_of="trade_dts")
-        return H.rechain_touched(
-            self.table.read(), events, ["trade_id"], TRADE_EVENT_ORDER, next_of="trade_dts", replace_batch=batch_id
-        )
+        if not self.table.exists():
+            first = H.chain_events(events, ["trade_id"], TRADE_EVENT_ORDER, next_of="trade_dts")
+            return first, list(range(self.table.buckets))
+        # Several steps read the batch, so its lines are parsed once.
+        path = run_dir(self.w.spark, "trade_batch")
+        events.write.parquet(path)
+        events = self.w.spark.read.schema(events.schema).parquet(path)
+        buckets = self.table.touched(events, batch_id)
+        state = self.table.read(buckets)
+        return H.rechain_touched(state, events, ["trade_id"], TRADE_EVENT_ORDER, next_of="trade_dts", replace_batch=batch_id), buckets
 
     def apply(self, batch_id: int) -> int:
         """Apply one batch and commit the new version; returns the version number."""
-        return self.table.commit(self.next_state(batch_id), partition_by=["batch_id"])
+        state, buckets = self.next_state(batch_id)
+        return self.table.put(state, buckets, batch_id)
 
-    def stop_after_write(self, batch_id: int) -> int:
-        """Write a batch's new version but stop before committing it (a crashed run)."""
-        return self.table.write_uncommitted(self.next_state(batch_id), partition_by=["batch_id"])
+    def stop_after_write(self, batch_id: int) -> None:
+        """Write a batch's buckets but stop before committing them (a crashed run)."""
+        self.table.write_parts(self.next_state(batch_id)[0], self.table.bucket())
 
     def history(self) -> DataFrame:
         s = self.table.read()
@@ -57,15 +64,16 @@ class TradeHistoryStore:
         )
 
 
-def _all_batches(w: Warehouse) -> list[int]:
-    return w.batches
+def _trade_batches(w: Warehouse) -> list[int]:
+    """The historical batch and the later ones with trade lines."""
+    return [w.calendar.first_change_batch - 1, *w.change_batches_of("trade_lines")]
 
 
 def trade_history(spark: SparkSession, root: str) -> DataFrame:
     """Trade history after all batches, built batch by batch through the versioned store."""
     w = Warehouse(spark, root)
     store = TradeHistoryStore(w, run_dir(spark, "trade_history"))
-    for b in _all_batches(w):
+    for b in _trade_batches(w):
         store.apply(b)
     return store.history()
 
@@ -74,11 +82,12 @@ def batch_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Trade history after batches 1, 2 (stopped after its write), 2 again, 2 once more, 3."""
     w = Warehouse(spark, root)
     store = TradeHistoryStore(w, run_dir(spark, "trade_history_rerun"))
-    first, *changes = _all_batches(w)
+    first, *changes = _trade_batches(w)
     store.apply(first)
-    store.stop_after_write(changes[0])
-    store.apply(changes[0])
-    store.apply(changes[0])
+    if changes:
+        store.stop_after_write(changes[0])
+        store.apply(changes[0])
+        store.apply(changes[0])
     for b in changes[1:]:
         store.apply(b)
     return store.history().select("trade_id", "effective", "end_ts", "is_current", "status_id", "batch_id")

@@ -216,7 +216,7 @@ class Warehouse:
             F.lit(True).alias("is_current"),
             *carried,
         )
-        for b in self.change_batches:
+        for b in self.change_batches_of("trade_lines"):
             rows = t.filter(F.col("batch_id") == F.lit(b)).select("trade_id", "record_type", "trade_dts", *carried)
             state = H.batch_rule_apply(state, rows, ["trade_id"], time_col="trade_dts")
         return state.select(*cols)
@@ -224,8 +224,12 @@ class Warehouse:
     @cached_property
     def change_batches(self) -> list[int]:
         """Ids of the incremental batches that any source has lines of, in order."""
+        return self.change_batches_of(*T.PIPE_TABLES, "prospect_lines")
+
+    def change_batches_of(self, *tables: str) -> list[int]:
+        """Ids of the incremental batches that the given tables have lines of, in order."""
         found = None
-        for name in (*T.PIPE_TABLES, "prospect_lines"):
+        for name in tables:
             ids = T.read_input(self.spark, self.root, name, self.schemas.get(name)).select(F.col("batch_id").cast("int").alias("batch_id"))
             found = ids if found is None else found.unionByName(ids)
         later = found.filter(F.col("batch_id") >= F.lit(self.calendar.first_change_batch)).distinct()

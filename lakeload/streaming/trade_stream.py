@@ -10,7 +10,8 @@ landing folder. Each micro-batch:
    de-duplicated by line identity (batch and trimmed line; the first line in file order
    wins) and re-chained in time order, so a backdated change lands in place and a repeated
    line changes nothing;
-3. commits the result as a new version of the event table (one atomic switch).
+3. commits the buckets of trades that it touched (one atomic switch); the files of all
+   other buckets stay as they are.
 
 Because step 2 is idempotent, replaying a micro-batch after a failure (between the table
 commit and the stream's own checkpoint) gives the same table: restart from the checkpoint
@@ -26,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeload.functions.layouts import TRADE
 from lakeload.operators.changes import quarantine, typed_changes
 from lakeload.operators.history import batch_side, chain_events
+from lakeload.part_tables import KeyedTable
 from lakeload.plans.model import TRADE_EVENT_ORDER, TRADE_VERSION_COLS
-from lakeload.tables import VersionedTable
 
 LINE_SCHEMA = "rec_id bigint, batch_id int, file_name string, raw_line string"
 
@@ -39,7 +40,7 @@ class TradeStream:
         self.spark = spark
         self.target = target.rstrip("/")
         self.first_change_batch = first_change_batch
-        self.events = VersionedTable(spark, f"{self.target}/events")
+        self.events = KeyedTable(spark, f"{self.target}/events", ["trade_id"])
 
     @property
     def checkpoint(self) -> str:
@@ -55,15 +56,16 @@ class TradeStream:
         bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/epoch={epoch_id}")
         ev = typed_changes(lines, TRADE, first_change_batch=self.first_change_batch, keep_line=True)
         ev = ev.filter(F.col("trade_id").isNotNull() & F.col("trade_dts").isNotNull())
-        if self.events.current_version() is None:
+        buckets = self.events.touched(ev)
+        if not self.events.exists():
             merged = self._chain(ev)
         else:
-            state = self.events.read()
+            state = self.events.read(buckets)
             touched = batch_side(ev.select("trade_id").distinct())
             untouched = state.join(touched, "trade_id", "left_anti")
             old = state.join(touched, "trade_id", "left_semi").drop("end_ts")
             merged = untouched.unionByName(self._chain(old.unionByName(ev)))
-        self.events.commit(merged, partition_by=["batch_id"])
+        self.events.put(merged, buckets)
 
     @staticmethod
     def _chain(events: DataFrame) -> DataFrame:
