@@ -19,11 +19,11 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     batches = load.raw.batches
     for b in batches:
         load.bronze(b)
-    load.bronze(batches[1])
+    for b in batches[1:2]:
+        load.bronze(b)
     out = None
-    schemas = load._bronze_schemas()
     for name in T.ALL_INPUTS:
-        stored = spark.read.schema(schemas[name]).parquet(T.table_path(load.bronze_root, name))
+        stored = load.bronze_table(name).read()
         text = F.col("action_xml") if name == T.ACTION_TABLE else F.col("raw_line")
         g = stored.groupBy("file_name", "batch_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.length(text)).alias("chars"))
         g = g.select(F.lit(name).alias("source"), "file_name", "batch_id", "lines", F.col("chars").cast("bigint").alias("chars"))

@@ -83,13 +83,14 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         calendar: BatchCalendar = DEFAULT_CALENDAR,
-        schemas: dict | None = None,
+        inputs: dict[str, DataFrame] | None = None,
         hot_key_rows: int | None = None,
     ):
         self.spark = prepare(spark)
         self.root = root
         self.calendar = calendar
-        self.schemas = schemas or {}
+        # Raw tables that do not lie under ``root``, by name.
+        self.inputs = inputs or {}
         # Keys with more rows than this are chained split into ranges (None: one window per key).
         self.hot_key_rows = hot_key_rows
         self._lines: dict[str, DataFrame] = {}
@@ -118,7 +119,7 @@ class Warehouse:
 
         Built from this model's typed changes and actions, which are shared when staged.
         """
-        w = Warehouse(self.spark, self.root, self.calendar, self.schemas, self.hot_key_rows)
+        w = Warehouse(self.spark, self.root, self.calendar, self.inputs, self.hot_key_rows)
         w._changes = {s: self.changes(s).filter(F.col("batch_id") <= batch_id) for s in ("trade", "customer", "account")}
         w.__dict__["actions_flat"] = self.actions_flat.filter(F.col("batch_id") <= batch_id)
         return w
@@ -127,15 +128,19 @@ class Warehouse:
         return H.chain_versions(events, keys, order, hot_key_rows=self.hot_key_rows, **kw)
 
     # ------------------------------------------------------------------ raw inputs
+    def input(self, name: str) -> DataFrame:
+        """A raw table as it was given, or from the folder of the load."""
+        return self.inputs[name] if name in self.inputs else T.read_input(self.spark, self.root, name)
+
     def lines(self, name: str) -> DataFrame:
         """Raw line table ``name`` (``rec_id, batch_id, file_name, raw_line``)."""
         if name not in self._lines:
-            self._lines[name] = T.read_lines(self.spark, self.root, name, self.schemas.get(name))
+            self._lines[name] = T.as_lines(self.input(name), name)
         return self._lines[name]
 
     @cached_property
     def actions_raw(self) -> DataFrame:
-        return T.read_input(self.spark, self.root, T.ACTION_TABLE, self.schemas.get(T.ACTION_TABLE))
+        return self.input(T.ACTION_TABLE)
 
     def ref_fields(self, key: str) -> DataFrame:
         """Trimmed pipe fields (``_f``) of one reference file, with ``rec_id``."""
@@ -230,7 +235,7 @@ class Warehouse:
         """Ids of the incremental batches that the given tables have lines of, in order."""
         found = None
         for name in tables:
-            ids = T.read_input(self.spark, self.root, name, self.schemas.get(name)).select(F.col("batch_id").cast("int").alias("batch_id"))
+            ids = self.input(name).select(F.col("batch_id").cast("int").alias("batch_id"))
             found = ids if found is None else found.unionByName(ids)
         later = found.filter(F.col("batch_id") >= F.lit(self.calendar.first_change_batch)).distinct()
         return sorted(r.batch_id for r in later.collect())

@@ -28,19 +28,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """One raw input table as a DataFrame (a lazy Parquet scan), with ``schema`` if given."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(root, name))
+def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One raw input table as a DataFrame (a lazy Parquet scan)."""
+    return spark.read.parquet(table_path(root, name))
 
 
-def read_lines(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """A line table in the common shape ``rec_id, batch_id, file_name, raw_line``.
+def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The lines of one raw input table, see ``as_lines``."""
+    return as_lines(read_input(spark, root, name), name)
+
+
+def as_lines(df: DataFrame, name: str) -> DataFrame:
+    """A raw table in the common shape ``rec_id, batch_id, file_name, raw_line``.
 
     The action table is presented the same way, with its XML as the line and the
     customer-management file as its file name.
     """
-    df = read_input(spark, root, name, schema)
     if name == ACTION_TABLE:
         from pyspark.sql import functions as F
 

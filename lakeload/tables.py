@@ -29,10 +29,6 @@ class VersionedTable:
     def _commit_dir(self):
         return self._Path(f"{self.path}/_commits")
 
-    def ensure_dir(self) -> None:
-        """Create the table's folder if a write left none (an empty batch)."""
-        self._fs.mkdirs(self._Path(self.path))
-
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
         d = self._commit_dir()
@@ -56,6 +52,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version of {self.path}")
         return self.spark.read.parquet(f"{self.path}/v{v}")
 
+    def bytes_stored(self) -> int:
+        """Size of the files of the current version."""
+        return self._fs.getContentSummary(self._Path(f"{self.path}/v{self.current_version()}")).getLength()
+
     def write_uncommitted(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write the data of the next version without making it visible (returns its number)."""
         v = (self.current_version() or 0) + 1
