@@ -9,7 +9,7 @@ table is written, never by a second scan.
   replaces its part, also by nothing.
 * Silver: typed tables and histories. Changes of keyed tables (trades, cash, watches, market
   prices) are re-chained only for the keys a batch touches, and only the buckets with such
-  keys are written; holding changes and prospects are stored by batch, and the current
+  keys are written; the cash totals of accounts and days follow from those buckets; holding changes and prospects are stored by batch, and the current
   trades are looked up when the facts are built;
   customer and account histories (dimension-sized) are rebuilt from all batches so far.
   Quality messages of the batch replace those of an earlier run of it.
@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import history as H
+from lakeload.operators.running_totals import RunningTotals
 from lakeload.part_tables import KeyedTable, PartTable
-from lakeload.plans.model import TRADE_EVENT_ORDER, TRADE_VERSION_COLS, Warehouse
+from lakeload.plans.model import CASH_TOTALS, TRADE_EVENT_ORDER, TRADE_VERSION_COLS, Warehouse, cash_amounts
 from lakeload.sources import tables as T
 from lakeload.tables import VersionedTable
 
@@ -153,6 +154,9 @@ class Load:
                 state = H.chain_events(events, list(spec.keys), list(spec.order), next_of=spec.next_of, end_col=spec.end_col)
             self._write("silver", name, batch_id, state, lambda d, t=tbl, b=buckets: t.put(d, b, batch_id))
 
+        totals, cash = self.cash_totals(), self.keyed_table("cash_history")
+        self._write("silver", "cash_totals", batch_id, *totals.next_state(cash, self.current_cash_amounts))
+
         h = w.changes("holding").filter((F.col("batch_id") == F.lit(batch_id)) & (F.col("record_type") != "D"))
         self._write_batch("silver", "holding_history", batch_id, h, self.batch_table("holding_history"))
         p = w.prospects.filter(F.col("batch_id") == F.lit(batch_id))
@@ -187,6 +191,14 @@ class Load:
         self._write("silver", "messages", batch_id, found, lambda d: d.write.mode("overwrite").parquet(path))
         msgs.replace(batch_id, self.spark.read.schema(MessageTable.SCHEMA).parquet(path))
 
+    def cash_totals(self) -> RunningTotals:
+        """Cash per account and day, kept current from the cash history's touched buckets."""
+        return RunningTotals(self.spark, f"{self.target}/silver/cash_totals", CASH_TOTALS)
+
+    @staticmethod
+    def current_cash_amounts(cash: DataFrame) -> DataFrame:
+        return cash_amounts(cash.filter(F.col("record_type").isin("I", "U") & F.col("superseded_batch").isNull()))
+
     def stored_histories(self) -> dict[str, DataFrame]:
         """Customer, account and trade histories as last committed, in the model's columns."""
         th = self.keyed_table("trade_history").read()
@@ -229,6 +241,7 @@ class Load:
         }
         ch = self.keyed_table("cash_history").read()
         stored["cash_history"] = ch.filter(F.col("record_type").isin("I", "U")).withColumn("is_current", F.col("superseded_batch").isNull())
+        stored["cash_totals"] = self.cash_totals().read()
         wh = self.keyed_table("watch_history").read()
         stored["watch_history"] = wh.filter(F.col("record_type").isin("I", "U")).select(
             "customer_id", "symbol", F.col("w_dts").alias("effective"), "end_ts", F.col("end_ts").isNull().alias("is_current"), "action", "batch_id"

@@ -28,6 +28,7 @@ from lakeload.functions.fields import field, gender_code, phone, split_trimmed,
 from lakeload.functions.records import csv_fields, fixed_width
 from lakeload.operators import history as H
 from lakeload.operators.changes import quarantine, typed_changes
+from lakeload.operators.running_totals import totals
 from lakeload.operators.star import resolve_key, with_unknown_member
 from lakeload.session import prepare
 from lakeload.sources import tables as T
@@ -75,6 +76,14 @@ def _is_version() -> Column:
     return F.col("record_type").isin("I", "U")
 
 
+CASH_TOTALS = ("cash_date", "account_id")
+
+
+def cash_amounts(cash: DataFrame) -> DataFrame:
+    """Cash rows as they enter the totals of an account and day."""
+    return cash.select(F.to_date("ct_dts").alias("cash_date"), "account_id", F.col("amount").cast("decimal(20,2)").alias("amount"))
+
+
 class Warehouse:
     """Lazily built tables of one load over the raw input tables under ``root``."""
 
@@ -687,6 +696,11 @@ class Warehouse:
             "low_price", "volume", "batch_id",
         )
 
+    @cached_property
+    def cash_totals(self) -> DataFrame:
+        """Exact sums over the current cash rows of each account and day."""
+        return totals(cash_amounts(self.cash_history.filter(F.col("is_current"))), CASH_TOTALS)
+
     @cached_property
     def fact_cash_balances(self) -> DataFrame:
         """Per account and day: exact decimal sum and count of current cash rows.
@@ -694,10 +708,10 @@ class Warehouse:
         Aggregated before the dimension joins, so the joins see one row per account-day;
         the partial (map-side) aggregate also absorbs hot accounts.
         """
-        c = self.cash_history.filter(F.col("is_current"))
-        agg = c.groupBy(F.to_date("ct_dts").alias("cash_date"), "account_id").agg(
-            F.sum(F.col("amount").cast("decimal(20,2)")).cast("double").alias("cash_balance"),
-            F.count(F.lit(1)).alias("transaction_count"),
+        agg = self.cash_totals.select(
+            "cash_date", "account_id",
+            F.when(F.col("amounts") > 0, F.col("amount")).cast("double").alias("cash_balance"),
+            F.col("rows").alias("transaction_count"),
         )
         agg = resolve_key(agg, self.date_keys, F.col("cash_date") == F.col("date_value"), "sk_date_id", None)
         acc = self.accounts_current.select(F.col("account_id").alias("_a"), "sk_account_id")

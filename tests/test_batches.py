@@ -56,7 +56,7 @@ def test_running_batches_again_changes_nothing(spark, scratch):
     load.silver(3)
     assert messages() == before
     gold = load.gold_model()
-    for name, job in (("fact_holdings", star.fact_holdings), ("fact_market_history", star.fact_market_history), ("dim_status_type", star.dim_status_type)):
+    for name, job in (("fact_holdings", star.fact_holdings), ("fact_cash_balances", star.fact_cash_balances), ("fact_market_history", star.fact_market_history), ("dim_status_type", star.dim_status_type)):
         whole = job(spark, root)
         stored = getattr(gold, name).select(*whole.columns)
         assert whole.exceptAll(stored).count() == 0 and stored.exceptAll(whole).count() == 0, name
