@@ -100,8 +100,3 @@ def quarantine(lines: DataFrame, layout: PipeLayout, *, first_change_batch: int
     return base.select(
         "rec_id", F.lit(layout.source).alias("source"), "batch_id", reason.alias("reason"), "raw_line"
     ).filter(F.col("reason").isNotNull())
-
-
-def field_counts(lines: DataFrame, sep: str = "|") -> Column:
-    """Number of fields of each line: one more than the separator count."""
-    return F.size(F.split(F.col("raw_line"), "\\" + sep if sep == "|" else sep, -1))

@@ -44,11 +44,6 @@ def batch_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-# Keys with more rows than this are chained apart from the rest: their rows are split
-# into key-and-order ranges so that no single task sorts a hot key whole.
-HOT_KEY_ROWS = 1_000_000
-
-
 def lead_by_key(
     events: DataFrame,
     keys: Sequence[str],

@@ -7,13 +7,13 @@ ContactInfo with up to three phones, TaxInfo, Account). Parsing uses the built-i
 partition; no schema inference pass and no single-task read of a whole file.
 
 A raw customer-management file is split into one row per action at scan time by reading
-it as text with the closing tag as line separator (``read_action_file``), which lets Spark
-split one large file across many tasks.
+it as text with the closing tag as line separator (``raw_files.read_xml_elements``), which
+lets Spark split one large file across many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.fields import blank_to_null
@@ -99,22 +99,3 @@ def distinct_actions(flat: DataFrame) -> DataFrame:
     from lakeload.operators.history import first_per_key
 
     return first_per_key(flat, ACTION_KEY, ["batch_id", "rec_id"])
-
-
-def read_action_file(spark: SparkSession, path: str, batch_id: int = 1, row_tag: str = "Action") -> DataFrame:
-    """Read a raw customer-management XML file as one row per action element.
-
-    The file is scanned as text with the closing tag as record separator, so a large file
-    is split across tasks; the element is then cut out of each record. Works for the
-    namespaced tag (``TPCDI:Action``) as well. Requires that the closing tag never occurs
-    inside an element (no CDATA or comments holding it).
-    """
-    close = f"</{row_tag}>"
-    raw = spark.read.option("lineSep", close).text(path)
-    start = F.regexp_instr(F.col("value"), F.lit(f"<{row_tag}[\\s>]"))
-    elem = F.when(start > 0, F.concat(F.substring(F.col("value"), start, F.char_length("value")), F.lit(close)))
-    return (
-        raw.select(elem.alias("action_xml"), F.monotonically_increasing_id().alias("rec_id"))
-        .filter(F.col("action_xml").isNotNull())
-        .select("rec_id", F.lit(batch_id).alias("batch_id"), "action_xml")
-    )
