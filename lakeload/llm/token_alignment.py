@@ -39,7 +39,7 @@ from lakeload.llm.piece_model import SPACE, PieceModel, SharedPieceModel
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 # Bytes of text whose words a task aligns at a time, and words that it encodes in one call.
-TEXT_SHARE, CALL_WORDS = 16_000_000, 200
+TEXT_SHARE, CALL_WORDS = 6_000_000, 200
 # Distinct pairs that all tasks hold at a time (some tens of MB).
 SLICE_PAIRS = 2_000_000
 # Partial sums of the pair counts, and how many of them are added at a time.
