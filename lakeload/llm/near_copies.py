@@ -1,14 +1,17 @@
 """Near copies with an LSH forest over MinHash signatures.
 
 Documents with the same set of five-word shingles are one node. Each tree of the forest
-sorts all nodes by eight values of their signature, taken in an order of its own. Nodes that share a prefix there are likely
-to be alike: the candidates of a node are its neighbours in that order, which have the
-longest common prefix with it whatever depth its region needs, and the first node of the
-region. A region of thousands of near copies so gives a few candidates per node, not all pairs.
-
-What these leave apart is compared next. In a crowded region all nodes outside the part of its
-most linked node meet that node, which joins the separate copies of one original. Then all
-nodes that share a region but are still in different parts meet each other.
+sorts all nodes by eight values of their signature, taken in an order of its own. Nodes that
+share a prefix there, a region, are likely to be alike: the candidates of a node are its
+neighbours in that order, which have the longest common prefix with it whatever depth its
+region needs, and the first node of the region. A region of thousands of near copies so
+gives a few candidates per node, not all pairs.
+
+What these leave apart is compared next. In every region that still has several parts, all
+nodes meet the most linked one, which joins the separate copies of one original. The nodes
+of regions that stay open then meet by their rarest shingles: two texts that are alike enough
+must share one of those, whatever else they have in common, so passages that many documents
+share do not bring them together. This last step is exact and loses no link.
 
 Candidates are compared on their full shingle sets, best supported first. One that joins
 two nodes already known to be connected need not be compared, all others are.
@@ -37,9 +40,9 @@ TREES, DEPTH, LEAST_PREFIX, NEIGHBOURS = 32, 8, 3, 2
 # more than five standard deviations under 75 %.
 VALUES, LEAST_EQUAL = 128, 0.55
 MEMO_WORDS = 400_000
-# Regions with more nodes first meet their most linked node, for so many rounds at most.
-CROWDED, HUB_ROUNDS = 50, 5
-# Nodes of a region that one task holds; larger regions are compared block by block.
+# Shingles with at least this part of all occurrences are told apart by how common they are.
+SHINGLE_SHARE = 2**19
+# Nodes with one rare shingle that a task holds; more of them are compared block by block.
 BLOCK = 4096
 
 SET = StructType().add("n", LongType()).add("low", LongType()).add("high", LongType()).add("signature", BinaryType())
@@ -216,50 +219,108 @@ def open_regions(rows: DataFrame, links: DataFrame) -> DataFrame:
     return store(rows.join(several.select("region"), "region"), "regions")
 
 
-def apart_but_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs in different parts whose signatures agree enough, among rows (group, side, node,
-    part, signature) sorted by group. Rows of one side do not meet, but for side -1."""
+def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, as bytes."""
+    for batch in batches:
+        found = pa.array([shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["part"], found], ["node", "part", "shingles"])
+
+
+def shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        code, n = np.unique(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["shingle", "n"])
+
+
+def overlap_needed(sizes: np.ndarray) -> np.ndarray:
+    """Shingles that two sets must share to be alike, by the sum of their sizes."""
+    return -(-ALIKE_PERCENT * sizes // (100 + ALIKE_PERCENT))
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """Those shingles of each set of which one that is alike must have one: shingle, node,
+    part, size, place (how many of the set are rarer).
+
+    Any one order of all shingles will do; rare ones first make few sets meet.
+    """
+    counts = store(sets.mapInArrow(shingle_counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # At most SHINGLE_SHARE rows.
+    common = counts.where((F.col("n") > 1) & (F.col("n") * SHINGLE_SHARE >= total)).toPandas().sort_values("shingle")
+    shared = sets.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n = shared.value
+        for batch in batches:
+            rows = []
+            for node, part, data in zip(*(batch[c].to_pylist() for c in ("node", "part", "shingles"))):
+                codes = np.frombuffer(data, np.int64)
+                often = np.zeros(len(codes), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    often = np.where(known[at] == codes, n[at], 0)
+                # A partner has at least ALIKE_PERCENT of the set.
+                first = np.lexsort((codes, often))[: len(codes) + 1 + (-ALIKE_PERCENT * len(codes) // 100)]
+                rows.append((codes[first], *(np.full(len(first), x) for x in (node, part, len(codes))), np.arange(len(first))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["shingle", "node", "part", "size", "place"])
+
+    return sets.mapInArrow(rarest, "shingle long, node long, part long, size long, place long")
+
+
+def apart_but_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs in different parts that may be alike by the places of a shingle that they share,
+    among rows (group, side, node, part, size, place) sorted by group. Rows of one side do not
+    meet, but for side -1."""
     rows = None
     for batch in chain(batches, [None]):
         if batch is not None:
             if not batch.num_rows:
                 continue
-            new = [batch[c].to_numpy() for c in ("group", "side", "node", "part")]
-            new.append(np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, VALUES))
+            new = [batch[c].to_numpy() for c in ("group", "side", "node", "part", "size", "place")]
             rows = new if rows is None else [np.concatenate(x) for x in zip(rows, new)]
         if rows is None:
             return
         # The last group may go on in the next batch.
         end = len(rows[0]) if batch is None else int(np.searchsorted(rows[0], rows[0][-1]))
-        group, side, node, part, values = (x[:end] for x in rows)
+        group, side, node, part, size, place = (x[:end] for x in rows)
         rows = [x[end:] for x in rows]
-        first, step = np.arange(end), 1
+        first, step, left = np.arange(end), 1, size - place
         while True:
             first = first[first < end - step]
             first = first[group[first] == group[first + step]]
             if not len(first):
                 break
             x = first[(part[first] != part[first + step]) & ((side[first] < 0) | (side[first] != side[first + step]))]
-            x = x[(values[x] == values[x + step]).mean(axis=1) >= LEAST_EQUAL] if len(x) else x
+            # The sets share nothing rarer than this shingle, or meet there as well.
+            x = x[np.minimum(left[x], left[x + step]) >= overlap_needed(size[x] + size[x + step])]
             if len(x):
                 a, b = node[x], node[x + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             step += 1
 
 
-def pairs_left(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs in different parts of a region that look alike: a, b, votes (how often).
+def pairs_left(docs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """All pairs of nodes of open regions that are in different parts and may be alike: a, b,
+    votes (how many rare shingles they share).
 
-    A region of several blocks is dealt out as pairs of blocks, so no task holds all of it.
+    Nodes with one shingle that fill several blocks are dealt out as pairs of blocks, so no
+    task holds all of them.
     """
-    blocks = rows.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = rows.join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    texts = docs.select(document_key(docs).alias("example"), whole_text(docs["text"]).alias("text"))
+    apart = rows.select("node", "part").distinct().join(nodes.select("node", "example"), "node")
+    # Of rows repeated with id and text, one is read.
+    apart = texts.join(apart, "example").groupBy("node", "part").agg(F.first("text").alias("text"))
+    sets = store(apart.mapInArrow(shingle_sets, "node long, part long, shingles binary"), "shingles")
+    rare = store(rare_shingles(sets), "rare")
+    meeting = rare.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("part").alias("least"), F.max("part").alias("most"))
+    dealt = rare.join(meeting.where("least != most").select("shingle", "blocks"), "shingle")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    group = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("group")
+    group = F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("group")
     side = F.when(F.col("block") == F.col("other"), F.lit(-1)).otherwise(F.col("block")).cast("long").alias("side")
-    dealt = dealt.select(group, side, "node", "part").join(nodes.select("node", "signature"), "node")
-    ordered = dealt.select("group", "side", "node", "part", "signature").repartition("group").sortWithinPartitions("group")
-    return ordered.mapInArrow(apart_but_similar, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("votes"))
+    dealt = dealt.select(group, side, "node", "part", "size", "place").repartition("group").sortWithinPartitions("group")
+    return supported(dealt.mapInArrow(apart_but_close, "a long, b long"), nodes)
 
 
 def all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -267,22 +328,13 @@ def all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     links = confirmed_links(docs, nodes, store(forest_candidates(nodes), "pairs"))
     places = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path"))
     rows = open_regions(places.select(F.xxhash64("tree", F.substring("path", 1, 2 * LEAST_PREFIX)).alias("region"), "node"), links)
-    for _ in range(HUB_ROUNDS):
-        linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-        crowded = rows.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("region")
-        hubs = rows.join(crowded, "region").join(linked, "node", "left").groupBy("region")
-        hubs = hubs.agg(F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node", "part")).alias("hub"))
-        hubs = store(hubs.select("region", F.col("hub.node").alias("a"), F.col("hub.part").alias("part_a")), "hubs")
-        if hubs.isEmpty():
-            break
-        met = rows.join(hubs, "region").where("part != part_a").select("a", F.col("node").alias("b"))
-        more = confirmed_links(docs, nodes, store(supported(met, nodes), "pairs"), links)
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        # A hub has met all others of its region.
-        rows = open_regions(rows.join(hubs.select("region", F.col("a").alias("node")), ["region", "node"], "left_anti"), links)
-    return links.unionByName(confirmed_links(docs, nodes, store(pairs_left(rows, nodes), "pairs"), links))
+    linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    hubs = rows.join(linked, "node", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node", "part")).alias("hub"))
+    hubs = store(hubs.select("region", F.col("hub.node").alias("a"), F.col("hub.part").alias("part_a")), "hubs")
+    met = rows.join(hubs, "region").where("part != part_a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+    links = links.unionByName(confirmed_links(docs, nodes, store(supported(met, nodes), "pairs"), links))
+    rows = open_regions(rows, links)
+    return links.unionByName(confirmed_links(docs, nodes, store(pairs_left(docs, nodes, rows), "pairs"), links))
 
 
 def rank(key: str) -> Column:
@@ -317,9 +369,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
-    """For every document its group of near copies, and whether it is the one that stays."""
+    """For every document its group of near copies, and whether its id is the one that stays."""
     groups = near_groups(read_table(spark, root, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from lakeload.llm import near_copies
 from lakeload.llm.components import components
 from lakeload.llm.near_copies import near_groups, without_near_copies
 
@@ -73,6 +74,31 @@ def test_separate_edits_meet_their_original(documents):
     assert [found[i] for i in range(1, 623)] == [1] * 501 + [502] * 121
 
 
+def test_shared_passages_bring_few_pairs_together(documents, monkeypatch):
+    """Made-up texts that share most of their words, each with a passage of its own or of a few."""
+    pick, base = random.Random(8), [f"w{i}" for i in range(200)]
+    texts = [" ".join([*base, *(f"own{i // (3 if i > 280 else 1)}x{k}" for k in range(42)), f"end{i}"]) for i in range(300)]
+    pick.shuffle(texts)
+    pairs, pairs_left = [], near_copies.pairs_left
+    monkeypatch.setattr(near_copies, "pairs_left", lambda *a: pairs.append(pairs_left(*a)) or pairs[-1])
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_groups(documents(texts)).collect()}
+    assert [found[i + 1] for i in range(len(texts))] == expected(texts)
+    assert pairs[0].count() < 300
+
+
+def test_rare_shingles_find_every_pair(documents, monkeypatch):
+    """Without the forest's own links and with tiny blocks, all pairs still come from rare shingles."""
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    texts = made_up()
+    docs = documents(texts)
+    sets = docs.select(near_copies.document_key(docs).alias("example"), near_copies.set_of(near_copies.whole_text(docs["text"])).alias("set"), "doc_id")
+    nodes = near_copies.store(sets.where("set.n > 0").selectExpr("example", "set.signature", "doc_id as node"), "nodes")
+    found = {(r.a, r.b) for r in near_copies.pairs_left(docs, nodes, nodes.selectExpr("node", "node as part")).collect()}
+    own = [shingle_set(t) for t in texts]
+    alike = {(i + 1, j + 1) for j in range(len(texts)) for i in range(j) if own[i] & own[j] and 100 * len(own[i] & own[j]) >= 75 * len(own[i] | own[j])}
+    assert alike and alike <= found
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(4, "a b"), (4, "a b"), (None, "a b"), (4, "other"), (None, None)]
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in near_groups(documents(rows)).collect())
