@@ -207,7 +207,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, known:
             left = left.join(part.select(F.col("node").alias(side), F.col("root").alias(f"part_{side}")), side, "left")
             left = left.withColumn(f"part_{side}", F.coalesce(f"part_{side}", side))
         left = store(left.where("part_a != part_b").withColumns({"part_a": F.least("part_a", "part_b"), "part_b": F.greatest("part_a", "part_b")}), "left")
-        share *= 16
+        share *= 4096
     return links if links is not None else pairs.select("a", "b")
 
 
