@@ -2,28 +2,31 @@
 
 Each byte is eight binary decisions. For every decision and every context of zero to five
 bytes before it there is a Krichevsky-Trofimov estimate; context-tree weighting mixes the
-estimates of all depths by how well each predicted the training texts. Counts come from all
-training texts. A context has a place of its own in the tree if it holds at least one part in
-32768 of the training bytes. That bounds the finished model at any corpus size: 2 KB for each
-of at most 32768 contexts of a depth, a tenth of it in practice. What rarer contexts saw
-counts for the shorter one that holds them.
+estimates of all depths by how well each predicted the training texts. Every context of the
+training texts counts, however rare, so the model grows with the text.
+
+The model stays spread over the cluster. Contexts that end in the same two bytes are one
+branch of the tree, and tasks weigh whole branches. Only what the branches add up to for the
+last byte, at most 256 by 255 decisions, is joined in one place. Texts are scored in blocks
+of some 16 MB: each block asks for the distinct byte runs it has, not for every position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.corpus import held_out, read_table, store
+from lakeload.llm.corpus import held_out, read_table, store, whole_text
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-DEPTH = 5
-CONTEXT_SHARE = 2**15
+# Bytes of the longest context, and of the contexts at the root of a branch.
+DEPTH, BRANCH = 5, 2
+BLOCK_BYTES = 2**24
+# Byte runs that a task weighs, about; a branch is never divided.
+TASK_RUNS = 2**18
 # Words with at least this part of all tokens are looked up in each task, others by a join.
 WORD_SHARE = 2**20
 MEMO_WORDS = 400_000
@@ -52,26 +55,49 @@ def plain_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").lower()
 
 
-def grams(data: bytes) -> np.ndarray:
-    """Every byte with the DEPTH bytes before it as one number; zeros before the start, and
-    a zero for the end."""
+def byte_runs(data: bytes) -> np.ndarray:
+    """Every byte, and a zero for the end, with its context as one number: the byte lowest, the
+    one before it highest, then those further back. Before the start there are zeros."""
     padded = np.frombuffer(bytes(DEPTH) + data + b"\0", np.uint8).astype(np.int64)
     n = len(data) + 1
-    code = np.zeros(n, np.int64)
-    for i in range(DEPTH + 1):
-        code = (code << 8) | padded[i : i + n]
+    code = padded[DEPTH:].copy()
+    for back in range(1, DEPTH + 1):
+        code |= padded[DEPTH - back :][:n] << (8 * (DEPTH + 1 - back))
     return code
 
 
-def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of words and of byte runs: is_word, code, n."""
-    for batch in batches:
-        texts = batch["text"]
-        for at in range(0, len(texts), 2000):
-            data = [plain_bytes(t.as_py()) for t in texts[at : at + 2000]]
-            for is_word, codes in ((True, map(word_codes, data)), (False, map(grams, data))):
-                code, n = np.unique(np.concatenate(list(codes)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), is_word)), pa.array(code), pa.array(n)], ["is_word", "code", "n"])
+def summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sum of their counts."""
+    code, n = np.concatenate(codes), np.concatenate(counts)
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+    return code[first], np.add.reduceat(n[order], first)
+
+
+def counted(texts: pa.Table) -> pa.Table:
+    """What a block of texts has: distinct words of those to learn from and distinct byte runs
+    of all, with how often they occur in those to learn from."""
+    block, size = texts["block"][0].as_py(), 0
+    found: dict[bool, list] = {True: [], False: []}
+    waiting: dict[tuple[bool, bool], list] = {}
+    for i, (text, learn) in enumerate(zip(texts["text"], texts["learn"].to_pylist()), 1):
+        data = plain_bytes(text.as_py())
+        size += len(data) + 1
+        waiting.setdefault((False, learn), []).append(byte_runs(data))
+        if learn:
+            waiting.setdefault((True, learn), []).append(word_codes(data))
+        if size >= 2**21 or i == len(texts):
+            for (is_word, learned), codes in waiting.items():
+                code, n = np.unique(np.concatenate(codes), return_counts=True)
+                found[is_word].append((code, n if learned else np.zeros_like(n)))
+            waiting, size = {}, 0
+    parts = []
+    for is_word, pieces in found.items():
+        if pieces:
+            code, n = summed(*zip(*pieces))
+            parts.append(pa.table({"block": np.full(len(code), block), "is_word": np.full(len(code), is_word), "code": code, "n": n}))
+    return pa.concat_tables(parts)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -82,137 +108,162 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the KT estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-
-
-def kt_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return (ones + 0.5) / (zeros + ones + 1.0)
-
-
-class ContextTree:
-    """The finished model: ``child`` leads from a context to the one a byte longer (0: none),
-    ``cost`` has the log10 probability of each next byte in each context."""
-
-    def __init__(self, rows: list[tuple[int, int, int, int]]) -> None:
-        """``rows``: (depth, context, next byte, count); a context comes with the shorter ones."""
-        index = {key: i for i, key in enumerate(sorted({(d, c) for d, c, _, _ in rows} | {(0, 0)}))}
-        size = len(index)
-        self.child = np.zeros((size, 256), np.int32)
-        self.cost = np.zeros((size, 256), np.float32)
-        depth, parent = np.zeros(size, int), np.zeros(size, int)
-        for (d, context), i in index.items():
-            if d:
-                shorter = context & ((1 << (8 * (d - 1))) - 1)
-                depth[i], parent[i] = d, index[d - 1, shorter]
-                self.child[parent[i], context >> (8 * (d - 1))] = i
-        count = np.zeros((size, 256), np.float32)
-        for d, context, byte, n in rows:
-            count[index[d, context], byte] += n
+    found = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return np.where(zeros + ones > 0, found, 0.0)
+
+
+def weigh(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted log probability of a context, from its own estimate and the product of the
+    contexts one byte longer, and the share of its own estimate in it."""
+    return np.logaddexp(own, longer) - np.log(2), 1 / (1 + np.exp(np.clip(longer - own, -500, 500)))
+
+
+def mixed(state: tuple, zeros: np.ndarray, ones: np.ndarray, share: np.ndarray) -> tuple:
+    """One context further: the probability of a one so far, the weight left for longer
+    contexts, and the last estimate, which gets that weight where no longer context is known."""
+    sofar, left, last = state
+    seen, one = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1.0)
+    return np.where(seen, sofar + left * share * one, sofar), np.where(seen, left * (1 - share), left), np.where(seen, one, last)
+
+
+class Decisions:
+    """The decisions of one level (0: the highest bit) in all contexts of some branches.
+
+    ``key`` has the decision and its context for each byte run, in order. ``depths`` has for
+    every depth, longest contexts first: where each context begins in ``key``, its zeros and
+    ones, the share of its own estimate, and its weighted log probability.
+    """
+
+    def __init__(self, code: np.ndarray, n: np.ndarray, level: int) -> None:
+        """``code``: distinct byte runs in order; ``n``: their counts."""
+        decision = (1 << level) | ((code & 255) >> (8 - level))
+        self.order = np.argsort(decision.astype(np.uint8), kind="stable")
+        self.key = ((decision << (8 * DEPTH)) | (code >> 8))[self.order]
+        self.one = ((code >> (7 - level)) & 1)[self.order] == 1
+        n = n[self.order].astype(np.float64)
+        self.depths: list[tuple] = []
+        for depth in range(DEPTH, BRANCH - 1, -1):
+            context = self.key >> (8 * (DEPTH - depth))
+            first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+            ones = np.add.reduceat(n * self.one, first)
+            zeros = np.add.reduceat(n, first) - ones
+            weighted, share = log_kt(zeros, ones), np.ones(len(first))
+            if self.depths:
+                longer = np.add.reduceat(self.depths[-1][4], np.searchsorted(self.depths[-1][0], first))
+                weighted, share = weigh(weighted, longer)
+            self.depths.append((first, zeros, ones, share, weighted))
+
+    def last_byte(self) -> np.ndarray:
+        """Decision and last byte of the context of each branch, as one number."""
+        return self.key[self.depths[-1][0]] >> (8 * (DEPTH - 1))
+
+    def probability(self, trunk: tuple) -> np.ndarray:
+        """Of each byte run's own bit, in the order of ``key``."""
+        state, before = tuple(x[self.last_byte()] for x in trunk), None
+        for first, zeros, ones, share, _ in reversed(self.depths):
+            if before is not None:
+                shorter = np.searchsorted(before, first, "right") - 1
+                state = tuple(x[shorter] for x in state)
+            state, before = mixed(state, zeros, ones, share), first
+        sofar, left, last = state
+        one = (sofar + left * last)[np.searchsorted(before, np.arange(len(self.key)), "right") - 1]
+        return np.where(self.one, one, 1 - one)
+
+
+def in_order(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    code, n = runs["code"].to_numpy(), runs["n"].to_numpy()
+    order = np.argsort(code)
+    return code[order], n[order]
+
+
+def branch_sums(runs: pa.Table) -> pa.Table:
+    """What whole branches add up to for each decision and last byte: place, zeros, ones, weighted."""
+    code, n = in_order(runs)
+    parts = []
+    for level in range(8):
+        made = Decisions(code, n, level)
+        _, zeros, ones, _, weighted = made.depths[-1]
+        place, at = np.unique(made.last_byte(), return_inverse=True)
+        parts.append(pa.table({"place": place, **{k: np.bincount(at, v) for k, v in (("zeros", zeros), ("ones", ones), ("weighted", weighted))}}))
+    return pa.concat_tables(parts)
+
+
+def trunk_state(place: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) -> tuple:
+    """Mix of the contexts of no and of one byte, for every decision and last byte."""
+    filled = np.zeros((3, 256 * 256))
+    filled[:, place] = zeros, ones, weighted
+    zeros, ones, longer = filled.reshape(3, 256, 256)
+    weighted, share = weigh(log_kt(zeros, ones), longer)
+    all_zeros, all_ones = zeros.sum(axis=1, keepdims=True), ones.sum(axis=1, keepdims=True)
+    _, first_share = weigh(log_kt(all_zeros, all_ones), weighted.sum(axis=1, keepdims=True))
+    state = mixed((np.zeros((256, 1)), np.ones((256, 1)), np.full((256, 1), 0.5)), all_zeros, all_ones, first_share)
+    return tuple(x.ravel() for x in mixed(state, zeros, ones, share))
+
+
+def run_costs(runs: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of each byte run after the others: code, cost.
+
+    ``runs``: distinct codes with their number in the training texts, which may be zero.
+    """
+    tasks = 1 + runs.count() // TASK_RUNS
+    runs = runs.withColumn("task", F.pmod(F.xxhash64(F.shiftright("code", 8 * (DEPTH + 1 - BRANCH))), F.lit(tasks)))
+    sums = runs.groupBy("task").applyInArrow(branch_sums, "place long, zeros double, ones double, weighted double")
+    sums = sums.groupBy("place").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted"))).toPandas()
+    shared = runs.sparkSession.sparkContext.broadcast(trunk_state(*(sums[c].to_numpy() for c in sums)))
+
+    def costs(rows: pa.Table) -> pa.Table:
+        code, n = in_order(rows)
+        total = np.zeros(len(code))
         for level in range(8):
-            # Decisions of this level: which half of 2**(8 - level) neighbouring bytes follows.
-            width = 128 >> level
-            halves = count.reshape(size, 2**level, 2, width).sum(axis=3, dtype=np.float64)
-            for at in range(0, 2**level, 16):
-                one = self._decisions(halves[:, at : at + 16, 0], halves[:, at : at + 16, 1], depth, parent)
-                for k in range(one.shape[1]):
-                    first = (at + k) * 2 * width
-                    self.cost[:, first : first + width] += np.log10(1 - one[:, k : k + 1])
-                    self.cost[:, first + width : first + 2 * width] += np.log10(one[:, k : k + 1])
-
-    @staticmethod
-    def _decisions(zeros: np.ndarray, ones: np.ndarray, depth: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        """Mixed probability of a one, for some decisions in every context."""
-        own = log_kt(zeros, ones)
-        rest_zeros, rest_ones = zeros.copy(), ones.copy()
-        below, inner = np.zeros_like(own), np.zeros(len(depth), bool)
-        deeper = depth > 0
-        np.subtract.at(rest_zeros, parent[deeper], zeros[deeper])
-        np.subtract.at(rest_ones, parent[deeper], ones[deeper])
-        rest_zeros, rest_ones = np.maximum(rest_zeros, 0), np.maximum(rest_ones, 0)
-        inner[parent[deeper]] = True
-        weighted = own.copy()
-        below += log_kt(rest_zeros, rest_ones)
-        for d in range(depth.max(), -1, -1):
-            here = depth == d
-            mixed = here & inner
-            weighted[mixed] = np.logaddexp(own[mixed], below[mixed]) - np.log(2)
-            if d:
-                np.add.at(below, parent[here], weighted[here])
-        # Share of a context's own estimate against those of the contexts within it.
-        share = np.where(inner[:, None], 1 / (1 + np.exp(np.clip(below - own, -500, 500))), 1.0)
-        estimate = kt_one(zeros, ones)
-        final = share * estimate + (1 - share) * kt_one(rest_zeros, rest_ones)
-        sofar, left = np.zeros_like(own), np.ones_like(own)
-        for d in range(1, depth.max() + 1):
-            here = depth == d
-            up = parent[here]
-            sofar[here] = sofar[up] + left[up] * share[up] * estimate[up]
-            left[here] = left[up] * (1 - share[up])
-        return sofar + left * final
-
-    def score(self, data: bytes) -> float:
-        """Log10 probability of a whole text and its end."""
-        total, child, cost = 0.0, self.child.ravel(), self.cost.ravel()
-        for first in range(0, len(data) + 1, 2**18):
-            part = data[first : first + 2**18] + (b"\0" if first + 2**18 > len(data) else b"")
-            before = (bytes(DEPTH) + data[max(first - DEPTH, 0) : first])[-DEPTH:]
-            text, n = np.frombuffer(before + part, np.uint8), len(part)
-            going, state = np.arange(n, dtype=np.int32), np.zeros(n, np.int32)
-            for d in range(1, DEPTH + 1):
-                longer = child.take(state[going] * 256 + text[going + (DEPTH - d)])
-                going = going[longer > 0]
-                state[going] = longer[longer > 0]
-            total += float(cost.take(state * 256 + text[DEPTH:]).sum(dtype=np.float64))
-        return total
-
-
-def train(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts over the texts of ``docs``: words (code, n) and contexts (depth, context, byte, n)."""
-    counts = docs.select("text").mapInArrow(counted, "is_word boolean, code long, n long")
-    counts = store(counts.groupBy("is_word", "code").agg(F.sum("n").alias("n")), "counts")
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    runs = counts.where("not is_word").select(depth, "code", "n")
-    context = F.expr("shiftright(code, 8) & (shiftleft(1L, 8 * depth) - 1)").alias("context")
-    runs = runs.select("depth", context, F.expr("code & 255").alias("byte"), "n").groupBy("depth", "context", "byte").agg(F.sum("n").alias("n"))
-    return counts.where("is_word").select("code", "n"), store(runs, "contexts")
-
-
-def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Every document's log10 probabilities, learned from the texts of ``training``.
+            made = Decisions(code, n, level)
+            total[made.order] += np.log10(made.probability(shared.value))
+        return pa.table({"code": code, "cost": total})
+
+    return runs.groupBy("task").applyInArrow(costs, "code long, cost double")
+
+
+def scores(docs: DataFrame, learn: Column) -> DataFrame:
+    """Every document's log10 probabilities, learned from the texts of the rows that ``learn`` says.
 
     Columns: doc_id, n_tokens (words and one end), n_known (of them seen in training),
-    train_tokens, base_score (word counts with one added), score (context tree). Missing
-    texts count as empty, and have an end only. Without training texts all is unknown.
+    train_tokens, base_score (word counts with one added), score (context tree), bits_per_byte
+    (code length by the tree, the end counted as a byte). Missing texts count as empty, and
+    have an end only. Without training texts all is unknown.
     """
     spark = docs.sparkSession
-    words, contexts = train(training)
+    blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    texts = docs.select(block, "doc_id", whole_text(F.col("text")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = texts.select("block", "text", "learn").groupBy("block").applyInArrow(counted, "block long, is_word boolean, code long, n long")
+    counts = store(counts, "counts")
+    words = store(counts.where("is_word").groupBy("code").agg(F.sum("n").alias("n")), "words")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    totals = contexts.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    size = contexts.where("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    large = totals.where(F.col("total") * CONTEXT_SHARE >= size).drop("total")
-    # At most CONTEXT_SHARE contexts of each depth, and as many words as WORD_SHARE says.
-    kept = contexts.join(large, ["depth", "context"]).select("depth", "context", "byte", "n").toPandas()
-    tree = ContextTree(list(zip(*(kept[c].tolist() for c in ("depth", "context", "byte", "n")))))
+    runs = counts.where("not is_word").select("block", "code", "n")
+    costs = store(run_costs(store(runs.groupBy("code").agg(F.sum("n").alias("n")), "runs")), "costs")
+    # At most WORD_SHARE words.
     common = words.where(F.col("n") * WORD_SHARE >= tokens).toPandas().sort_values("code")
-    shared = spark.sparkContext.broadcast((tree, common["code"].to_numpy(np.int64), np.log10(common["n"].to_numpy(np.float64) + 1)))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, codes, logs = shared.value
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                data = plain_bytes(text.as_py())
-                code = word_codes(data)
-                at = np.minimum(np.searchsorted(codes, code), max(len(codes) - 1, 0))
-                found = codes[at] == code if len(codes) else np.zeros(len(code), bool)
-                rows.append((len(code), int(found.sum()), float(logs[at[found]].sum()), model.score(data), code[~found]))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            made = [pa.array(c, t) for c, t in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *made], ["doc_id", "n_tokens", "known", "logs", "score", "rare"])
+    shared = spark.sparkContext.broadcast((common["code"].to_numpy(np.int64), np.log10(common["n"].to_numpy(np.float64) + 1)))
+
+    def scored(texts: pa.Table, costs: pa.Table) -> pa.Table:
+        codes, logs = shared.value
+        order = np.argsort(costs["code"].to_numpy())
+        run, cost = costs["code"].to_numpy()[order], costs["cost"].to_numpy()[order]
+        rows = []
+        for text in texts["text"]:
+            data = plain_bytes(text.as_py())
+            code = word_codes(data)
+            at = np.minimum(np.searchsorted(codes, code), max(len(codes) - 1, 0))
+            found = codes[at] == code if len(codes) else np.zeros(len(code), bool)
+            score = float(cost[np.searchsorted(run, byte_runs(data))].sum())
+            rows.append((len(data), len(code), int(found.sum()), float(logs[at[found]].sum()), score, code[~found]))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        made = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
+        return pa.table([texts["doc_id"], *made], ["doc_id", "n_bytes", "n_tokens", "known", "logs", "score", "rare"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    result = docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {id_type}, n_tokens long, known long, logs double, score double, rare array<long>")
+    asked = runs.select("block", "code").join(costs, "code").groupBy("block")
+    result = texts.select("block", "doc_id", "text").groupBy("block").cogroup(asked)
+    result = result.applyInArrow(scored, f"doc_id {id_type}, n_bytes long, n_tokens long, known long, logs double, score double, rare array<long>")
     result = store(result.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = result.select("row", F.explode("rare").alias("code")).join(words, "code")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
@@ -224,12 +275,12 @@ def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * unseen).alias("base_score"),
         "score",
+        (-F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model scores of all documents, learned from all but the held-out fold."""
-    docs = read_table(spark, root, "documents")
     out = held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD)
-    found = scores(docs, docs.where(~out))
-    return found.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    found = scores(read_table(spark, root, "documents"), ~out)
+    return found.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

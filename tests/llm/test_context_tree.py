@@ -1,4 +1,4 @@
-"""Word-count scores against plain Python; the context tree against its defining properties."""
+"""Word-count scores against plain Python; the context tree against its definition."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm import context_tree
-from lakeload.llm.context_tree import ContextTree, log_gamma, scores
+from lakeload.llm.context_tree import byte_runs, log_gamma, run_costs, scores
 
 
 def test_log_gamma():
@@ -30,7 +30,7 @@ def test_base_scores_and_better_than_chance(documents, monkeypatch):
     for text in texts[:60]:
         seen.update(split(text))
     total = sum(seen.values())
-    rows = {r.doc_id: r for r in scores(docs, docs.where(F.col("doc_id") <= 60)).collect()}
+    rows = {r.doc_id: r for r in scores(docs, F.col("doc_id") <= 60).collect()}
     assert len(rows) == len(texts) + 1
     for i, text in enumerate(texts, 1):
         own = split(text)
@@ -38,22 +38,54 @@ def test_base_scores_and_better_than_chance(documents, monkeypatch):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(seen[w] > 0 for w in own), total)
         assert rows[i].base_score == pytest.approx(base)
     held_out = [(rows[i].score, len((texts[i - 1] or "").encode()) + 1) for i in range(61, len(texts) + 1)]
-    bits = -sum(s for s, _ in held_out) * math.log2(10) / sum(n for _, n in held_out)
-    assert bits < 3
+    assert -sum(s for s, _ in held_out) * math.log2(10) / sum(n for _, n in held_out) < 3
 
 
-def test_tree_gives_a_distribution_in_every_context():
-    pick = random.Random(1)
-    rows = [(0, 0, b, pick.randrange(1, 50)) for b in range(97, 110)]
-    rows += [(1, c, b, n // 4) for c in (97, 98) for _, _, b, n in rows[:13]]
-    rows += [(2, 97 << 8 | 98, b, n // 3) for _, c, b, n in rows[13:] if c == 98]
-    tree = ContextTree(rows)
-    assert np.allclose((10.0 ** tree.cost).sum(axis=1), 1, atol=1e-4)
-    assert tree.score(b"abc" * 200_000) == pytest.approx(200_000 * (tree.score(b"abcabc") - tree.score(b"abc")), rel=0.01)
+def weight(counts, decision, context=b""):
+    """Probability that context-tree weighting gives to all bits of a decision, from its definition."""
+    zeros, ones = (sum(n for (d, c, bit), n in counts.items() if d == decision and c.endswith(context) and bit == b) for b in (0, 1))
+    if not zeros + ones:
+        return 1.0
+    own = math.gamma(zeros + 0.5) * math.gamma(ones + 0.5) / math.gamma(zeros + ones + 1) / math.pi
+    if len(context) == 5:
+        return own
+    longer = {c[4 - len(context) :] for d, c, _ in counts if d == decision and c.endswith(context)}
+    return 0.5 * own + 0.5 * math.prod(weight(counts, decision, c) for c in longer)
+
+
+def bits(text):
+    """(decision, context, bit) for all bits of a text and its end."""
+    data = bytes(5) + text.encode() + b"\0"
+    for i in range(5, len(data)):
+        for level in range(8):
+            yield (level, data[i] >> (8 - level)), data[i - 5 : i], data[i] >> (7 - level) & 1
+
+
+def test_tree_equals_its_definition(documents, monkeypatch):
+    monkeypatch.setattr(context_tree, "TASK_RUNS", 10)
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 15)
+    texts = ["abcabcabd", "bcabd abc", "é abc", ""]
+    counts = Counter(b for text in texts for b in bits(text))
+    found = {r.doc_id: r for r in scores(documents(texts), F.lit(True)).collect()}
+    for i, text in enumerate(texts, 1):
+        # The next bit's probability is how much less likely all bits are with it added.
+        expected = sum(math.log10(weight(counts + Counter([b]), b[0]) / weight(counts, b[0])) for b in bits(text))
+        assert found[i].score == pytest.approx(expected, rel=1e-6)
+        assert found[i].bits_per_byte == pytest.approx(-expected * math.log2(10) / (len(text.encode()) + 1), rel=1e-6)
+
+
+@pytest.mark.parametrize("start", [b"ab", b"zq"])
+def test_all_next_bytes_add_up_to_one(spark, start):
+    """After a context, known or not."""
+    learned = Counter(byte_runs(b"abcabcabd bcab").tolist())
+    context = int(byte_runs(start)[-1])
+    runs = [(code, learned[code]) for code in {*learned, *range(context, context + 256)}]
+    costs = run_costs(spark.createDataFrame(runs, "code long, n long")).collect()
+    assert sum(10**r.cost for r in costs if r.code >> 8 == context >> 8) == pytest.approx(1)
 
 
 def test_nothing_to_learn_from(documents):
-    row = scores(documents(["a b"]), documents([])).first()
+    row = scores(documents(["a b"]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
     assert row.score == pytest.approx(4 * math.log10(1 / 256), rel=1e-5)
-    assert scores(documents([]), documents(["a"])).collect() == []
+    assert scores(documents([]), F.lit(True)).collect() == []
