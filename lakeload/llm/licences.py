@@ -99,8 +99,8 @@ class Scanner:
             for pair in inner[: size - ceil(size * self.ratio) + 1]:
                 self.rare.setdefault(pair, []).append(i)
 
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """The most similar template, the first by name among equals."""
+    def best(self, passage: str) -> tuple[int, float, str] | None:
+        """The most similar template, the first by name among equals: common pairs, dice, licence."""
         if len(passage) < self.shortest:
             return None
         # Repeated words add no pairs, so only the distinct ones bound the size.
@@ -109,9 +109,9 @@ class Scanner:
         last = bisect_right(self.sizes, len(pairs) / self.ratio)
         if first == last or pairs.isdisjoint(self.pairs):
             return None
-        found = [(2 * len(pairs & t[2]) / (len(pairs) + t[0]), t[1]) for t in self.templates[first:last]]
-        dice, name = min(found, key=lambda f: (-f[0], f[1]))
-        return (dice, name) if dice >= self.least else None
+        found = [(common := len(pairs & t[2]), 2 * common / (len(pairs) + t[0]), t[1]) for t in self.templates[first:last]]
+        best = min(found, key=lambda f: (-f[1], f[2]))
+        return best if best[1] >= self.least else None
 
     def runs(self, text: str) -> list[tuple[int, int, str, float]]:
         """Runs of words that are alike to a template: start, end, licence, dice. Of those that
@@ -156,22 +156,29 @@ class Scanner:
         return best
 
     def scan(self, text: str) -> list[dict]:
-        passages, at, lines, block = [], 0, 0, 0
+        """Passages that state a licence, apart from each other, in order. Of a block and its
+        lines, those with the most pairs in common stay, the more similar ones among equals."""
+        rows, at, lines, block, within = [], 0, 0, 0, []
         for line in [*text.split("\n"), ""]:
             if line:
-                passages.append((at, line))
+                if best := self.best(line):
+                    within.append((best, at, at + len(line)))
                 lines += 1
             else:
-                if lines > 1:
-                    passages.append((block, text[block : at - 1]))
-                lines, block = 0, at + 1
+                if lines > 1 and (best := self.best(text[block : at - 1])):
+                    if not within or best[:2] > max(w[0][:2] for w in within):
+                        within = [(best, block, at - 1)]
+                rows += within
+                lines, block, within = 0, at + 1, []
             at += len(line) + 1
-        found = ((start, passage, self.best(passage)) for start, passage in passages)
-        rows = [{"start": s, "end": s + len(p), "licence": b[1], "dice": b[0]} for s, p, b in found if b]
+        starts = [start for _, start, _ in rows]
+        found = [{"start": start, "end": end, "licence": name, "dice": dice} for (_, dice, name), start, end in rows]
         for start, end, licence, dice in self.runs(text):
-            if all(end <= r["start"] or r["end"] <= start for r in rows):
-                rows.append({"start": start, "end": end, "licence": licence, "dice": dice})
-        return sorted(rows, key=lambda r: (r["start"], r["end"]))
+            # The last passage that begins before the run's end is the only one it may touch.
+            before = bisect_left(starts, end)
+            if not before or rows[before - 1][2] <= start:
+                found.append({"start": start, "end": end, "licence": licence, "dice": dice})
+        return sorted(found, key=lambda r: (r["start"], r["end"]))
 
 
 def licence_finder(templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE):

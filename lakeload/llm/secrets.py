@@ -11,6 +11,7 @@ Everything runs as DataFrame operations.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -41,7 +42,7 @@ MORE_RULES = (
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[A-Za-z0-9._%+-]{1,64}:[^\s/:@]{1,128}@"),
+    Rule("url_login", r"://[A-Za-z0-9._%+-]+:[^\s/:@]+@"),
 )
 
 UNKNOWN = "\0"
@@ -103,6 +104,29 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return met.where("met = needed").groupBy("doc").agg(F.collect_set("kind").alias("rules"))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, wherever and however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def totals(lengths: Column, start: Column) -> Column:
+    """What comes before each length, counted from ``start``."""
+    added = F.aggregate(lengths, F.array(start), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+    return F.slice(added, 1, F.size(lengths))
+
+
+def places(lengths: Column) -> Column:
+    """What comes before each length. Appending copies an array, so a long one is added up in
+    pieces of about the root of its size."""
+
+    def within(lengths: Column, piece: Column) -> Column:
+        pieces = F.transform(F.sequence(F.lit(1), F.size(lengths), piece), lambda i: F.slice(lengths, i, piece))
+        sums = lambda p: F.transform(p, lambda part: F.aggregate(part, F.lit(0), lambda a, n: a + n))
+        return bound(pieces, lambda p: F.flatten(F.zip_with(p, totals(sums(p), F.lit(0)), totals)))
+
+    return bound(lengths, lambda n: bound(F.ceil(F.sqrt(F.size(n))).cast("int"), lambda piece: within(n, piece)))
+
+
 def spans_of(text: Column, rule: Rule, order: int) -> Column:
     """Matches of one rule, leftmost first and apart from each other, as an array of
     (start, order, kind, end) in characters.
@@ -112,34 +136,44 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
     """
     pattern = F.lit(rule.pattern)
     whole, tested = F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    rows = F.arrays_zip(F.split(text, rule.pattern).alias("before"), whole.alias("whole"), tested.alias("tested"))
-    kind = "struct<start:int,order:int,kind:string,end:int>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
+    cut = F.arrays_zip(F.split(text, rule.pattern).alias("before"), whole.alias("whole"), tested.alias("tested"))
+    # The last piece has no match after it.
+    rows = F.transform(
+        cut, lambda r: F.struct(F.char_length(r["before"]).alias("before"), F.coalesce(F.char_length(r["whole"]), F.lit(0)).alias("whole"), F.char_length(r["tested"]).alias("tested"))
+    )
 
-    def add(done: Column, row: Column) -> Column:
-        first = done["at"] + F.char_length(row["before"])
-        after = first + F.coalesce(F.char_length(row["whole"]), F.lit(0))
-        span = F.struct(first.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), after.alias("end"))
-        counts = row["whole"].isNotNull() & (F.char_length(row["tested"]) >= rule.least)
-        return F.struct(after.alias("at"), F.when(counts, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def span(row: Column, at: Column) -> Column:
+        start = at + row["before"]
+        made = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), (start + row["whole"]).alias("end"))
+        return F.when(row["tested"] >= rule.least, made)
 
-    return F.aggregate(rows, start, add, lambda done: done["spans"])
+    spans = bound(rows, lambda r: F.zip_with(r, places(F.transform(r, lambda x: x["before"] + x["whole"])), span))
+    return F.filter(spans, lambda s: s.isNotNull())
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """Spans of all rules per document: doc_id, spans (array of start, order, kind, end; by
     start, then in the order of the rules). Missing texts have none; every row of ``docs``
-    gives a row."""
-    indexed = tuple(r for r in rules if trigram_query(r.pattern))
-    found = candidates(docs, indexed).withColumnRenamed("doc", "found_doc")
-    texts = docs.select(document_key(docs).alias("doc"), whole_text(docs["text"]).alias("text"))
-    texts = texts.join(found, F.col("doc") == F.col("found_doc"), "left")
+    gives a row.
+
+    Rules without trigrams run where the texts are read. For the others only the candidates'
+    texts are fetched.
+    """
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-    parts = []
-    for order, rule in enumerate(rules):
-        due = F.array_contains("rules", rule.kind) if rule in indexed else F.col("text").rlike(rule.pattern)
-        parts.append(F.when(due, spans_of(F.col("text"), rule, order)).otherwise(none))
-    return texts.select("doc.doc_id", F.array_sort(F.concat(*parts)).alias("spans"))
+    indexed = {r.kind for r in rules if trigram_query(r.pattern)}
+    text = F.col("text")
+    texts = docs.select(document_key(docs).alias("doc"), whole_text(docs["text"]).alias("text"))
+    read = [F.when(text.rlike(r.pattern), spans_of(text, r, i)).otherwise(none) for i, r in enumerate(rules) if r.kind not in indexed]
+    everywhere = texts.select("doc", F.concat(none, *read).alias("spans"))
+    found = candidates(docs, tuple(r for r in rules if r.kind in indexed)).withColumnRenamed("doc", "found_doc")
+    # Missing ids are equal here.
+    fetched = texts.join(found, F.col("doc") == F.col("found_doc"))
+    due = [F.when(F.array_contains("rules", r.kind), spans_of(text, r, i)).otherwise(none) for i, r in enumerate(rules) if r.kind in indexed]
+    fetched = fetched.select("found_doc", F.concat(none, *due).alias("more")).where(F.size("more") > 0)
+    # Rows repeated with id and text have the same spans.
+    fetched = fetched.groupBy("found_doc").agg(F.first("more").alias("more"))
+    both = everywhere.join(fetched, F.col("doc") == F.col("found_doc"), "left")
+    return both.select("doc.doc_id", F.array_sort(F.concat("spans", F.coalesce("more", none))).alias("spans"))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

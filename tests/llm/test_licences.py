@@ -20,7 +20,8 @@ def test_pruning_loses_nothing():
         mine = word_pairs(passage)
         every = [(2 * len(mine & p) / (len(mine) + len(p)), name) for name, text in TEMPLATES if (p := word_pairs(text))]
         best = min(every, key=lambda f: (-f[0], f[1]))
-        assert scanner.best(passage) == (best if best[0] >= LEAST_DICE else None)
+        found = scanner.best(passage)
+        assert (found and found[1:]) == (best if best[0] >= LEAST_DICE else None)
 
 
 def test_passages_in_texts(documents):
@@ -41,6 +42,8 @@ def test_notices_within_longer_passages():
         (f"MIT License\n\nCopyright 2020 Jane Doe\n\n{mit[:200]}\n{mit[200:]}\n\nThe above notice stays.", ["MIT"]),
         (f"/* Mapper {gpl} It comes without warranty. */", ["GPL-3.0"]),
         (f"Mapper. {bsd} It comes as it is.", ["BSD-3-Clause"]),
+        ("All rights reserved.\nAll rights reserved.", ["Proprietary", "Proprietary"]),
+        (f"All rights reserved.\n{bsd}", ["BSD-3-Clause"]),
         ("All of the rights were reserved for the licensed software under the old version.", []),
     ]
     scanner = Scanner(TEMPLATES, LEAST_DICE)
