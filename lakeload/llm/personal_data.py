@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and international phone numbers have fixed
 patterns. Numbers written in other ways (local phone numbers, identity numbers) look much like
-dates, prices or versions; a linear-chain conditional random field tells them apart by the
-shapes of neighbouring words. It learns from a small labelled table and is decoded by Viterbi
+dates, prices or versions; a linear-chain conditional random field tells them apart by how
+their digits are grouped, by their neighbours, and by words before them such as "phone". It learns from a small labelled table and is decoded by Viterbi
 for all number-like words of an Arrow batch together. Its spans are added where no pattern
 matched; pattern spans always stay.
 """
@@ -23,16 +23,33 @@ from lakeload.llm.corpus import listed, read_table, whole_text
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("", "local_phone", "identity_number")
-# Labelled examples: a label (none: not personal) and how such a value is written; made up,
-# and only the shape counts.
+# Labelled examples: a label (none: not personal) and how such a value is written, with words
+# before it that tell what it is. All made up.
 EXAMPLES = [
-    *((LABELS[1], text) for text in ("(389) 555-5010", "389-555-5010", "389 555 5010", "389.555.5010", "555-5010", "(0389) 555 5010")),
-    *((LABELS[2], text) for text in ("078-05-1120", "078 05 1120")),
+    *(
+        (LABELS[1], text)
+        for text in (
+            "(389) 555-5010", "389-555-5010", "389 555 5010", "389.555.5010", "555-5010", "(0389) 555 5010", "phone 555 5010", "phone 0389 555010", "phone 03895 55010",
+            "phone number 0389-555-010", "tel 0389/555010", "tel 5550100", "tel 38 95 55 01", "telephone 3895550100", "telephone 0389-5550", "mobile 03895550100", "mobile 0389 55 50 10",
+            "call 389 5550", "call 3895550100", "fax 0389-555010", "fax 55 50 100", "cell 389-5550-100", "contact 03895 550100",
+        )
+    ),
+    *(
+        (LABELS[2], text)
+        for text in (
+            "078-05-1120", "078 05 1120", "id 078-051-120", "id number 07805112", "identity number 0780511201", "ssn 078051120", "ssn 078.05.1120", "social security 078051120",
+            "passport 078051120", "passport number 07805112", "taxpayer 07 805 112",
+        )
+    ),
     *(
         (LABELS[0], text)
         for text in (
-            "2019-01-02", "02.01.2019", "02/01/2019", "12:30", "12:30:59", "$12.50", "12.50", "2.0", "1.2.3", "7", "42", "365", "2019", "10000",
-            "1,200,000", "15%", "1990-1995", "3-4", "10-20", "a1", "b2b", "item-7", "#12", "1st", "0.75", "100-200", "12 34", "1 2 3", "555 2019", "20 000 000",
+            "2019-01-02", "02.01.2019", "02/01/2019", "12:30", "12:30:59", "$12.50", "12.50", "2.0", "1.2.3", "7", "42", "365", "2019", "10000", "1,200,000", "15%", "1990-1995", "3-4",
+            "10-20", "a1", "b2b", "item-7", "#12", "1st", "0.75", "100-200", "12 34", "1 2 3", "555 2019", "20 000 000", "20190102", "123456", "1234567", "12345678", "123456789", "1234567890",
+            "12345678901", "1234567812345678", "3.14159265", "978-0-306-40615", "1920x1080", "2019-01-02T12:30:59Z", "0a1b22c3d4e5", "f00d4a11", "AB12CD34", "x86_64", "id a1b2c3d4", "phone b2b", "+1", "12-34-56", "1234-5678", "123.456.789", "part no 389-555-5010", "part no 555-5010",
+            "part number 078-05-1120", "part 3895550100", "order 389-555-5010", "order number 3895550100", "order no 078051120", "invoice 0389-555010", "invoice number 03895550100",
+            "item 0389 555010", "model 389-5550", "serial number 0389-555-010", "version 389.555.5010", "page 389", "about 5550100", "the 3895550100", "of 5 550 100", "in 2019", "to 078051120",
+            "phone 7", "phone 2019", "phone 12:30", "call 2019-01-02", "call 15", "tel 12.50", "mobile 42", "id 7", "id 42", "passport 2019", "number 5550100", "number 7", "no 3895550100", "no 42",
         )
     ),
 ]
@@ -46,7 +63,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_SHAPE = str.maketrans("0123456789", "9999999999")
+_CUE = re.compile(r"[^\W\d_]+")
+_FORM = re.compile(r"[0-9]+|[^\W\d_]+")
+# Digits and what may separate them in phone and identity numbers.
+_PLAIN = re.compile(r"[(]?[0-9][0-9()/.-]*")
+# Characters before a number among which words may tell what it is.
+CUE_REACH = 40
+FEATURES = 11
 
 
 def passes_luhn(digits: str) -> bool:
@@ -102,40 +125,71 @@ def number_runs(text: str) -> list[list[tuple[int, int]]]:
     return runs
 
 
-def word_features(words: list[str]) -> list[list[str]]:
-    """Per word: its shape and those of its neighbours, digits written as 9."""
-    shapes = ["<", *(w[:24].translate(_SHAPE) for w in words), ">"]
-    return [[f"0{b}", f"-{a}|{b}", f"+{b}|{c}"] for a, b, c in zip(shapes, shapes[1:], shapes[2:])]
+def words_before(text: str, start: int) -> list[str]:
+    """The last three words, in lower case, of what stands right before a place on its line."""
+    return _CUE.findall(text[max(start - CUE_REACH, 0) : start].rpartition("\n")[2].lower())[-3:]
+
+
+def form(word: str) -> str:
+    """How a word is written: the lengths of its groups of digits, and what separates them."""
+    return _FORM.sub(lambda m: str(len(m[0])) if m[0][0].isdigit() else "a", word)
+
+
+def word_features(words: list[str], before: list[str]) -> list[list[str]]:
+    """Per word FEATURES features: its form and those of its neighbours, how many digits there
+    are in the run, and the words before the run."""
+    forms = ["<", *map(form, words), ">"]
+    digits = [sum(c.isdigit() for c in w) for w in words]
+    total = sum(digits)
+    size = "few" if total < 6 else "some" if total < 16 else "many"
+    plain = [_PLAIN.fullmatch(w) is not None for w in words]
+    cues = ["", "", "", *before][-3:]
+    run = [f"n{total}{all(plain)}", *(f"w{c}" for c in cues), *(f"w{c}|{size}|{all(plain)}" for c in cues)]
+    return [[f"0{b}", f"-{a}|{b}", f"+{b}|{c}", f"={p}", *run] for a, b, c, p in zip(forms, forms[1:], forms[2:], plain)]
 
 
 class Field:
     """A linear-chain conditional random field over the words of a run."""
 
-    def __init__(self, examples: list[tuple[str, str]], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> None:
-        """``examples``: (label, value); learns from single values and from all pairs."""
-        runs = [[e] for e in examples] + [[a, b] for a, b in product(examples, examples)]
-        sequences = [[(w, LABELS.index(label)) for label, value in run for w in value.split()] for run in runs]
-        features = [word_features([w for w, _ in s]) for s in sequences]
+    def __init__(self, examples: list[tuple[str, str]], rounds: int = 100, rate: float = 0.3, decay: float = 1e-5) -> None:
+        """``examples``: (label, value with words before it); learns from single values and from
+        all pairs of those without such words."""
+        split = [(LABELS.index(label), *self._parts(value)) for label, value in examples]
+        alone = [e for e in split if not e[1]]
+        runs = [[e] for e in split for _ in range(len(alone) // 4 + 1)] + [[a, b] for a, b in product(alone, alone)]
+        sequences = [[(w, label) for label, _, words in run for w in words] for run in runs]
+        features = [word_features([w for w, _ in s], run[0][1]) for s, run in zip(sequences, runs)]
         self.index = {f: i for i, f in enumerate(sorted({f for s in features for word in s for f in word}))}
         size, length = len(self.index), max(map(len, sequences))
         self.weights, self.steps = np.zeros((size + 1, len(LABELS))), np.zeros((len(LABELS), len(LABELS)))
-        at = np.full((len(sequences), length, 3), size)
+        at = np.full((len(sequences), length, FEATURES), size)
         gold, there = np.zeros((len(sequences), length), int), np.zeros((len(sequences), length), bool)
         for i, (s, words) in enumerate(zip(sequences, features)):
             at[i, : len(s)] = [[self.index[f] for f in word] for word in words]
             gold[i, : len(s)], there[i, : len(s)] = [label for _, label in s], True
         truth = np.eye(len(LABELS))[gold] * there[:, :, None]
+        past, past_steps = np.full_like(self.weights, 1e-8), np.full_like(self.steps, 1e-8)
         for _ in range(rounds):
             marginal, moves = self._expected(self.weights[at].sum(axis=2), there)
             error = (truth - marginal) / len(sequences)
-            slope = np.zeros_like(self.weights)
-            np.add.at(slope, at, error[:, :, None, :])
+            slope = -decay * self.weights
+            for k in range(len(LABELS)):
+                slope[:, k] += np.bincount(at.ravel(), np.repeat(error[:, :, k].ravel(), FEATURES), size + 1)
             seen = np.einsum("nta,ntb->ab", truth[:, :-1], truth[:, 1:])
-            # Rare shapes learn as fast as frequent ones.
-            self.weights += rate * slope / np.sqrt((slope**2).mean(axis=1, keepdims=True) + 1e-8) - decay * self.weights
-            self.steps += rate * (seen - moves) / len(sequences)
+            # Rare features learn as fast as frequent ones.
+            past += slope**2
+            self.weights += rate * slope / np.sqrt(past)
+            slope = (seen - moves) / len(sequences) - decay * self.steps
+            past_steps += slope**2
+            self.steps += rate * slope / np.sqrt(past_steps)
             self.weights[size] = 0
 
+    @staticmethod
+    def _parts(value: str) -> tuple[list[str], list[str]]:
+        """The words before a value, and the value's own, which have digits."""
+        words = value.split()
+        return [w for w in words if not _DATA.search(w)], [w for w in words if _DATA.search(w)]
+
     def _expected(self, score: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Label probabilities per word, and expected label steps, by forward and backward sums."""
         n, length, _ = score.shape
@@ -155,8 +209,9 @@ class Field:
         marginal = ahead * back
         return marginal / marginal.sum(axis=2, keepdims=True) * there[:, :, None], moves
 
-    def decode(self, runs: list[list[str]]) -> list[np.ndarray]:
-        """The likeliest labels of each run, by Viterbi over runs of like length together."""
+    def decode(self, runs: list[list[str]], before: list[list[str]]) -> list[np.ndarray]:
+        """The likeliest labels of each run, by Viterbi over runs of like length together.
+        ``before``: the words before each run."""
         labels: list = [None] * len(runs)
         order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
         unknown, find = len(self.index), self.index.get
@@ -165,10 +220,8 @@ class Field:
             length = len(runs[group[-1]])
             score = np.zeros((len(group), length, len(LABELS)))
             for k, i in enumerate(group):
-                places = [[find(f, unknown) for f in word] for word in word_features(runs[i])]
+                places = [[find(f, unknown) for f in word] for word in word_features(runs[i], before[i])]
                 score[k, : len(places)] = self.weights[places].sum(axis=1)
-                # A shape never seen in the examples tells nothing: not personal.
-                score[k, : len(places), 0] += [20.0 * (p[0] == unknown) for p in places]
             best, came = score[:, 0], np.zeros((len(group), length, len(LABELS)), int)
             for t in range(1, length):
                 # Beyond its end a run only keeps its label.
@@ -192,8 +245,9 @@ def all_spans(texts: list[str], field: Field) -> list[list[tuple[int, int, str,
             runs.append(run)
             owner.append(i)
     words = [[texts[i][a:b] for a, b in run] for i, run in zip(owner, runs)]
+    before = [words_before(texts[i], run[0][0]) for i, run in zip(owner, runs)]
     added: dict[int, list] = {}
-    for i, run, labels in zip(owner, runs, field.decode(words)):
+    for i, run, labels in zip(owner, runs, field.decode(words, before)):
         first = 0
         for k in range(1, len(run) + 1):
             if k == len(run) or labels[k] != labels[first]:

@@ -43,7 +43,7 @@ def test_notices_within_longer_passages():
         (f"/* Mapper {gpl} It comes without warranty. */", ["GPL-3.0"]),
         (f"Mapper. {bsd} It comes as it is.", ["BSD-3-Clause"]),
         ("All rights reserved.\nAll rights reserved.", ["Proprietary", "Proprietary"]),
-        (f"All rights reserved.\n{bsd}", ["BSD-3-Clause"]),
+        (f"All rights reserved.\n{bsd[:200]}\n{bsd[200:]}", ["BSD-3-Clause"]),
         ("All of the rights were reserved for the licensed software under the old version.", []),
     ]
     scanner = Scanner(TEMPLATES, LEAST_DICE)

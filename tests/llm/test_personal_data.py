@@ -50,6 +50,14 @@ def test_field_adds_what_patterns_miss(field):
     assert kinds == [[("local_phone", "(212) 733-9241")], [("identity_number", "219-09-9999")], [], [], [("phone", "+1 (389) 555-5010")], [("local_phone", "415-822-3377")]]
 
 
+def test_forms_that_no_example_has(field):
+    phones = ["tel 555 01 23 45", "phone 0171-5550123", "Tel: 01715550123", "Her phone number is 0171-5550123.", "mobile: 0151 234 56 78"]
+    identities = ["SSN 219099999", "ssn: 219 099 999", "passport no. 219099999"]
+    others = ["part no 123-456-7890", "order 0171-5550123", "invoice no 219099999", "serial number 4711-0815-22", "ISBN 978-3-16-148410-0", "phone 12", 'token = "4d44c79e8bf7c55759c4958d"', "stamp 1612345678901"]
+    found = [[(s[2], sum(c.isdigit() for c in t[s[0] : s[3]])) for s in spans] for t, spans in zip(phones + identities + others, all_spans(phones + identities + others, field))]
+    assert found == [[("local_phone", n)] for n in (9, 11, 11, 11, 11)] + [[("identity_number", 9)]] * 3 + [[]] * len(others)
+
+
 def test_column_with_odd_rows(spark, documents):
     find = span_finder(spark, spark.createDataFrame(EXAMPLES, "label string, value string"))
     rows = documents([None, "", "1", "joe@mail.org", "9 " * 30_000]).select("doc_id", find(F.col("text")).alias("s")).orderBy("doc_id").collect()
