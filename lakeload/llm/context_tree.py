@@ -254,7 +254,8 @@ def scores(docs: DataFrame, learn: Column) -> DataFrame:
             code = word_codes(data)
             at = np.minimum(np.searchsorted(codes, code), max(len(codes) - 1, 0))
             found = codes[at] == code if len(codes) else np.zeros(len(code), bool)
-            score = float(cost[np.searchsorted(run, byte_runs(data))].sum())
+            # In order they are found several times as fast.
+            score = float(cost[np.searchsorted(run, np.sort(byte_runs(data)))].sum())
             rows.append((len(data), len(code), int(found.sum()), float(logs[at[found]].sum()), score, code[~found]))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
         made = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
