@@ -294,9 +294,13 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     find = span_finder(spark, spark.createDataFrame(EXAMPLES, "label string, value string"))
     found = docs.select("doc_id", find(whole_text(docs["text"])).alias("found"))
     base = F.filter("found", lambda s: s["order"] < len(BASE_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)],
+        *[count(kind) for kind in BASE_KINDS],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )

@@ -3,6 +3,7 @@ All names, numbers and addresses here are made up."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -10,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.llm.personal_data import EXAMPLES, Field, all_spans, passes_luhn, pattern_spans, span_finder
+from lakeload.llm.personal_data import EXAMPLES, Field, all_spans, passes_luhn, pattern_spans, personal_spans, span_finder
 
 
 def expected(text):
@@ -63,3 +64,13 @@ def test_column_with_odd_rows(spark, documents):
     rows = documents([None, "", "1", "joe@mail.org", "9 " * 30_000]).select("doc_id", find(F.col("text")).alias("s")).orderBy("doc_id").collect()
     assert [[tuple(s) for s in r.s] for r in rows] == [[], [], [], [(0, 0, "email", 12)], []]
     assert documents([]).select(find(F.col("text"))).collect() == []
+
+
+def test_counts_of_each_kind(documents, tmp_path):
+    texts = [None, "from 1.2.3.4", "+1 (389) 555-5010 or joe@mail.org or ann@mail.org", "4111 1111 1111 1111, 1.2.3.4, 5.6.7.8, tel 389-555-5010"]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_spans(documents([]).sparkSession, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(0, 0, 0, 0), (0, 1, 0, 0), (2, 0, 0, 1), (0, 2, 1, 0)]
+    kinds = ("email", "ip", "card", "phone")
+    base = [",".join(f"{kinds[i]}:{a}:{b}" for a, i, b in expected(t or "")) for t in texts]
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(b.encode()).hexdigest() for b in base]
