@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,21 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def frugal(batches: Iterator, forget: Callable[[], None]) -> Iterator:
+    """The Arrow batches of a task; unused memory goes back after each of them.
+
+    Python workers outlive a task and wait for the next one while other steps run, so
+    ``forget`` is called at the end to drop what the task remembered.
+    """
+    try:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+    finally:
+        forget()
+        pa.default_memory_pool().release_unused()
+
+
 def whole_text(column: Column) -> Column:
     """The text, an empty one where it is missing."""
     return F.coalesce(column, F.lit(""))

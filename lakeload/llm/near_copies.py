@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from lakeload.llm.components import components
-from lakeload.llm.corpus import document_key, keep_rows, read_table, store, whole_text
+from lakeload.llm.corpus import document_key, frugal, keep_rows, read_table, store, whole_text
 
 SHINGLE_WORDS = 5
 ALIKE_PERCENT = 75
@@ -60,6 +60,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def forget_words() -> None:
+    _WORDS.clear()
+
+
 def shingles(text: str) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct five-word shingles; A-Z in lower case. A text of
     fewer words is one shingle, one without words has none."""
@@ -93,20 +97,21 @@ def signature(found: np.ndarray) -> bytes:
 
 
 @F.arrow_udf(SET)
-def set_of(texts: pa.Array) -> pa.Array:
+def set_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size, 128-bit identity and signature of each text's shingle set."""
-    rows = []
-    for text in texts:
-        found = shingles(text.as_py())
-        low, high = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, mixed(found + _ODD)))
-        rows.append((len(found), low, high, signature(found) if len(found) else None))
-    columns = list(zip(*rows)) or [()] * 4
     types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n", "low", "high", "signature"])
+    for texts in frugal(batches, forget_words):
+        rows = []
+        for text in texts:
+            found = shingles(text.as_py())
+            low, high = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, mixed(found + _ODD)))
+            rows.append((len(found), low, high, signature(found) if len(found) else None))
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n", "low", "high", "signature"])
 
 
 @F.arrow_udf(BooleanType())
-def alike(first: pa.Array, second: pa.Array) -> pa.Array:
+def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Whether two texts share enough shingles, on their full sets."""
 
     def compare(a: str, b: str) -> bool:
@@ -114,7 +119,8 @@ def alike(first: pa.Array, second: pa.Array) -> pa.Array:
         both = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * both >= ALIKE_PERCENT * (len(x) + len(y) - both)
 
-    return pa.array([compare(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
+    for first, second in frugal(batches, forget_words):
+        yield pa.array([compare(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
 
 
 @F.arrow_udf(BooleanType())
@@ -221,7 +227,7 @@ def open_regions(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each text, as bytes."""
-    for batch in batches:
+    for batch in frugal(batches, forget_words):
         found = pa.array([shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["node"], batch["part"], found], ["node", "part", "shingles"])
 

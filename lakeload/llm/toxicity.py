@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.corpus import held_out, read_table, whole_text
+from lakeload.llm.corpus import frugal, held_out, read_table, whole_text
 from lakeload.llm.labels import FOLDS, HELD_OUT_FOLD, training_sample
 
 HASH_BITS = 20
@@ -28,6 +28,10 @@ MEMO_WORDS = 400_000
 _WORDS: dict[str, int] = {}
 
 
+def forget_words() -> None:
+    _WORDS.clear()
+
+
 def word_codes(text: str) -> np.ndarray:
     """A number per word: lower case, without the marks around it."""
     codes, known = [], _WORDS
@@ -95,8 +99,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     """
 
     @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array((features(t.as_py()).tobytes() for t in texts), pa.binary())
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in frugal(batches, forget_words):
+            yield pa.array((features(t.as_py()).tobytes() for t in texts), pa.binary())
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r["doc_id"], r["places"], r["label"]) for b in batches for r in b.to_pylist())
@@ -126,7 +131,7 @@ def scorer(spark: SparkSession, model: tuple[np.ndarray, np.ndarray]):
             found = np.unique(found[weights[found] != 0])
             return 1 / (1 + np.exp(-np.clip(float(weights[found].sum() + weights[-1]), -35, 35)))
 
-        for texts in batches:
+        for texts in frugal(batches, forget_words):
             yield pa.array((score(t.as_py() or "") for t in texts), pa.float64())
 
     def apply(text: Column) -> Column:
