@@ -13,14 +13,15 @@ of regions that stay open then meet by their rarest shingles: two texts that are
 must share one of those, whatever else they have in common, so passages that many documents
 share do not bring them together. This last step is exact and loses no link.
 
-Candidates are compared on their full shingle sets, best supported first. One that joins
-two nodes already known to be connected need not be compared, all others are.
+Candidates are compared on their full shingle sets, best supported first and a few per node
+at a time. One that joins two nodes already known to be connected need not be compared, all
+others are. So a large group takes a few comparisons per node, not all of its candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,11 @@ SHINGLE_WORDS = 5
 ALIKE_PERCENT = 75
 # Two texts 75 % alike share no region of any tree in fewer than one of ten million cases.
 TREES, DEPTH, LEAST_PREFIX, NEIGHBOURS = 32, 8, 3, 2
-# Values of a signature. This share of them must agree before texts are fetched and compared:
-# more than five standard deviations under 75 %.
-VALUES, LEAST_EQUAL = 128, 0.55
+# Values of a signature. Its sketch has one bit of each; of two texts 75 % alike, 87.5 % of them
+# agree. Texts are only compared if this many do: more than five standard deviations less.
+VALUES, LEAST_EQUAL = 128, 92
+# Candidates per node in the second round of comparisons.
+SECOND_ROUND = 4
 MEMO_WORDS = 400_000
 # Shingles with at least this part of all occurrences are told apart by how common they are.
 SHINGLE_SHARE = 2**19
@@ -123,67 +126,73 @@ def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array([compare(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
 
 
+def close(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether enough bits of two sketches agree, row by row."""
+    return np.bitwise_count(first ^ second).sum(axis=1) <= VALUES - LEAST_EQUAL
+
+
 @F.arrow_udf(BooleanType())
 def promising(first: pa.Array, second: pa.Array) -> pa.Array:
-    """Whether enough values of two signatures agree."""
-    x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, VALUES) for s in (first, second))
-    return pa.array((x == y).mean(axis=1) >= LEAST_EQUAL)
+    """Whether enough bits of two sketches agree."""
+    return pa.array(close(*(np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, VALUES // 16) for s in (first, second))))
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
 def paths(signatures: pa.Array) -> pa.Array:
-    """Per signature its path in each tree: DEPTH values in the tree's order."""
+    """Per signature its path in each tree: DEPTH values in the tree's order, then the sketch."""
     values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, VALUES)
-    data = np.ascontiguousarray(values[:, np.array(ORDERS)])
-    width, count = 2 * DEPTH, len(values) * TREES
+    sketch = np.packbits((values & 1).astype(bool), axis=1).view(np.uint16)
+    data = np.concatenate([values[:, np.array(ORDERS)], np.repeat(sketch[:, None], TREES, axis=1)], axis=2)
+    width, count = 2 * data.shape[2], len(values) * TREES
     flat = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(np.arange(0, (count + 1) * width, width, dtype=np.int32)), pa.py_buffer(data)])
     return pa.ListArray.from_arrays(pa.array(np.arange(0, count + 1, TREES, dtype=np.int32)), flat)
 
 
 def prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates among rows (tree, path, node) sorted by tree and path."""
-    path, node, lead = np.zeros((0, DEPTH + 1), np.uint16), np.zeros(0, np.int64), None
+    width = DEPTH + VALUES // 16
+    path, node, lead = np.zeros((0, width + 1), np.uint16), np.zeros(0, np.int64), None
     for batch in batches:
         if not batch.num_rows:
             continue
-        new = np.frombuffer(b"".join(batch["path"].to_pylist()), np.uint16).reshape(-1, DEPTH)
+        new = np.frombuffer(b"".join(batch["path"].to_pylist()), np.uint16).reshape(-1, width)
         carried = len(node)
         path = np.concatenate([path, np.column_stack([batch["tree"].to_numpy().astype(np.uint16), new])])
         node = np.concatenate([node, batch["node"].to_numpy()])
+        sketch = path[:, DEPTH + 1 :]
         pairs = []
         for step in range(1, NEIGHBOURS + 1):
             near = (path[step:, : LEAST_PREFIX + 1] == path[:-step, : LEAST_PREFIX + 1]).all(axis=1)
             near[: max(carried - step, 0)] = False
+            near[near] = close(sketch[:-step][near], sketch[step:][near])
             pairs.append((node[:-step][near], node[step:][near]))
         # The smallest node of each region, which may have begun in the batch before.
         new_region = np.ones(len(node), bool)
         new_region[1:] = (path[1:, : LEAST_PREFIX + 1] != path[:-1, : LEAST_PREFIX + 1]).any(axis=1)
-        starts = np.flatnonzero(new_region)
         region = np.cumsum(new_region) - 1
-        leads = np.minimum.reduceat(node, starts)
-        if carried and region[carried - 1] == region[carried]:
-            leads[region[carried]] = min(lead, leads[region[carried]])
-        pairs.append((node[carried:], leads[region[carried:]]))
-        lead = leads[-1]
+        least = np.lexsort((node, region))[np.flatnonzero(new_region)]
+        leads, lead_sketch = node[least], sketch[least]
+        if carried and region[carried - 1] == region[carried] and lead[0] < leads[region[carried]]:
+            leads[region[carried]], lead_sketch[region[carried]] = lead
+        near = close(sketch[carried:], lead_sketch[region[carried:]])
+        pairs.append((node[carried:][near], leads[region[carried:]][near]))
+        lead = leads[-1], lead_sketch[-1]
         path, node = path[-NEIGHBOURS:], node[-NEIGHBOURS:]
         a, b = (np.concatenate(x) for x in zip(*pairs))
         a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def supported(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Distinct pairs whose signatures agree enough: a, b, votes (how often they came)."""
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("votes"))
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"values_{side}")), side)
-    return pairs.where(promising("values_a", "values_b")).select("a", "b", "votes")
+def voted(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs: a, b, votes (how often they came)."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("votes"))
 
 
 def forest_candidates(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes that are close in some tree: a, b, votes (how often)."""
     rows = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path")).select("tree", "path", "node")
     ordered = rows.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
-    return supported(ordered.mapInArrow(prefix_neighbours, "a long, b long"), nodes)
+    return voted(ordered.mapInArrow(prefix_neighbours, "a long, b long"))
 
 
 def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -191,16 +200,18 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, known:
 
     ``pairs`` join parts that the ``known`` links leave apart. Each round compares the best
     supported candidates between parts not yet connected: one for each node at first, then
-    more and more for each two parts, until none is left.
+    a few, then many for each two parts, until none is left.
     """
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "example"), "node")
     texts = docs.select(document_key(docs).alias("example"), whole_text(docs["text"]).alias("text"))
-    links, left, share = None, pairs, 1
+    links, left = None, pairs
+    several = F.pmod(F.xxhash64("a"), F.lit(SECOND_ROUND))
+    many = F.pmod(F.xxhash64("a", "b"), F.lit(2**20))
+    rounds = chain([["b"], ["b", several]], repeat(["part_a", "part_b", many]))
     if not left.isEmpty():
         texts = store(texts.join(involved, "example").select("node", "text"), "texts")
     while not left.isEmpty():
-        by = ["b"] if links is None else ["part_a", "part_b", F.pmod(F.xxhash64("a", "b"), F.lit(share))]
-        best = left.groupBy(*by).agg(F.max(F.struct("votes", "a", "b")).alias("best")).select("best.a", "best.b")
+        best = left.groupBy(*next(rounds)).agg(F.max(F.struct("votes", "a", "b")).alias("best")).select("best.a", "best.b")
         chosen = store(best, "chosen")
         compared = chosen
         for side in ("a", "b"):
@@ -213,14 +224,13 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, known:
             left = left.join(part.select(F.col("node").alias(side), F.col("root").alias(f"part_{side}")), side, "left")
             left = left.withColumn(f"part_{side}", F.coalesce(f"part_{side}", side))
         left = store(left.where("part_a != part_b").withColumns({"part_a": F.least("part_a", "part_b"), "part_b": F.greatest("part_a", "part_b")}), "left")
-        share *= 4096
     return links if links is not None else pairs.select("a", "b")
 
 
 def open_regions(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows (region, node) of regions that links do not connect, with each node's part."""
+    """The rows (region, node, sketch) of regions that links do not connect, with each node's part."""
     part = components(links).withColumnRenamed("root", "part")
-    rows = rows.select("region", "node").join(part, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    rows = rows.select("region", "node", "sketch").join(part, "node", "left").withColumn("part", F.coalesce("part", "node"))
     several = rows.groupBy("region").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
     return store(rows.join(several.select("region"), "region"), "regions")
 
@@ -326,19 +336,21 @@ def pairs_left(docs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     group = F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("group")
     side = F.when(F.col("block") == F.col("other"), F.lit(-1)).otherwise(F.col("block")).cast("long").alias("side")
     dealt = dealt.select(group, side, "node", "part", "size", "place").repartition("group").sortWithinPartitions("group")
-    return supported(dealt.mapInArrow(apart_but_close, "a long, b long"), nodes)
+    return voted(dealt.mapInArrow(apart_but_close, "a long, b long"))
 
 
 def all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links that connect all nodes which share a region and are alike: a, b."""
     links = confirmed_links(docs, nodes, store(forest_candidates(nodes), "pairs"))
     places = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path"))
-    rows = open_regions(places.select(F.xxhash64("tree", F.substring("path", 1, 2 * LEAST_PREFIX)).alias("region"), "node"), links)
+    region = F.xxhash64("tree", F.substring("path", 1, 2 * LEAST_PREFIX)).alias("region")
+    rows = open_regions(places.select(region, "node", F.substring("path", 2 * DEPTH + 1, VALUES // 8).alias("sketch")), links)
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    hubs = rows.join(linked, "node", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node", "part")).alias("hub"))
-    hubs = store(hubs.select("region", F.col("hub.node").alias("a"), F.col("hub.part").alias("part_a")), "hubs")
-    met = rows.join(hubs, "region").where("part != part_a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    links = links.unionByName(confirmed_links(docs, nodes, store(supported(met, nodes), "pairs"), links))
+    hubs = rows.join(linked, "node", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node", "part", "sketch")).alias("hub"))
+    hubs = store(hubs.select("region", F.col("hub.node").alias("a"), F.col("hub.part").alias("part_a"), F.col("hub.sketch").alias("sketch_a")), "hubs")
+    met = rows.join(hubs, "region").where("part != part_a").where(promising("sketch", "sketch_a"))
+    met = met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+    links = links.unionByName(confirmed_links(docs, nodes, store(voted(met), "pairs"), links))
     rows = open_regions(rows, links)
     return links.unionByName(confirmed_links(docs, nodes, store(pairs_left(docs, nodes, rows), "pairs"), links))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from lakeload.llm import near_copies
 from lakeload.llm.components import components
 from lakeload.llm.near_copies import near_groups, without_near_copies
@@ -99,6 +101,18 @@ def test_rare_shingles_find_every_pair(documents, monkeypatch):
     assert alike and alike <= found
 
 
+def test_large_group_takes_few_comparisons_per_node(documents, monkeypatch):
+    """Made-up copies whose best supported candidate is another text: a few more connect them all."""
+    compared, store = [], near_copies.store
+    monkeypatch.setattr(near_copies, "store", lambda df, name: (compared.append(store(df, name)) or compared[-1]) if name == "chosen" else store(df, name))
+    docs = documents(["another text of six words", *(" ".join([*(f"w{k}" for k in range(60)), f"end{i}"]) for i in range(60))])
+    nodes = docs.select(near_copies.document_key(docs).alias("example"), docs["doc_id"].alias("node"))
+    pairs = nodes.selectExpr("node as a").join(nodes.selectExpr("node as b"), F.expr("a < b")).withColumn("votes", F.expr("if(a = 1, 2L, 1L)"))
+    links = near_copies.confirmed_links(docs, nodes, near_copies.store(pairs, "pairs"))
+    assert {r.node: r.root for r in components(links).collect()} == dict.fromkeys(range(2, 62), 2)
+    assert sum(c.count() for c in compared) <= 60 + 4 * 60
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(4, "a b"), (4, "a b"), (None, "a b"), (4, "other"), (None, None)]
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in near_groups(documents(rows)).collect())
