@@ -13,6 +13,8 @@ of some 16 MB: each block asks for the distinct byte runs it has, not for every
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,41 +31,120 @@ BLOCK_BYTES = 2**24
 TASK_RUNS = 2**18
 # Words with at least this part of all tokens are looked up in each task, others by a join.
 WORD_SHARE = 2**20
-MEMO_WORDS = 400_000
+# Longer words are hashed one by one.
+SHORT_WORD = 64
+# Short texts are taken together up to this size: array steps then cost little for each.
+PART_BYTES = 2**15
 # Stands for the end of a text among the words; no word contains a space.
 END = b" "
 
-_WORDS: dict[bytes, int] = {}
+_ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_END_CODE = xxhash.xxh3_64_intdigest(END) - 2**63
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def mixed_bits(x: np.ndarray) -> np.ndarray:
+    """Other numbers for other numbers, with all bits of each spread over the result."""
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    return x ^ (x >> np.uint64(29))
+
+
+def eight_bytes(data: bytes, n: int) -> np.ndarray:
+    """The eight bytes from each of the first n places on as one number, the first byte lowest."""
+    return np.ndarray(n, "<u8", data, strides=(1,))
 
 
-def word_codes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the words of a text in lower case, then that of its end."""
-    codes, known = [], _WORDS
-    for word in [*text.split(), END]:
-        code = known.get(word)
-        if code is None:
-            code = xxhash.xxh3_64_intdigest(word) - 2**63
-            if len(known) >= MEMO_WORDS:
-                known.clear()
-            if len(word) <= 64:
-                known[word] = code
-        codes.append(code)
-    return np.array(codes, np.int64)
+def word_codes(*texts: bytes) -> np.ndarray:
+    """64-bit hashes of the words of each text in lower case, then that of its end."""
+    data = b" ".join(texts)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~_SPACE[np.frombuffer(data, np.uint8)]
+    start, end = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    length, pieces = end - start, eight_bytes(data + bytes(8), len(data) + 1)
+    code = mixed_bits(length.astype(np.uint64) * _ODD)
+    for done in range(0, SHORT_WORD, 8):
+        more = np.flatnonzero(length > done)
+        if not len(more):
+            break
+        piece = pieces[start[more] + done] & _FIRST_BYTES[np.minimum(length[more] - done, 8)]
+        code[more] = mixed_bits((code[more] ^ piece) * _ODD)
+    for i in np.flatnonzero(length > SHORT_WORD):
+        code[i] = xxhash.xxh3_64_intdigest(data[start[i] : end[i]])
+    ends = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts]))
+    return np.insert(code.view(np.int64), ends, _END_CODE)
+
+
+class Places:
+    """Finds codes among distinct known ones by a hash table.
+
+    A slot of the table has the last code that falls there; the others have a table of their own.
+    """
+
+    def __init__(self, codes: np.ndarray, level: int = 0) -> None:
+        self.codes, place = codes, np.arange(len(codes))
+        self.odd, self.shift = np.uint64(int(_ODD) * (4 * level + 1) % 2**64), np.uint64(62 - len(codes).bit_length())
+        self.table = np.zeros(2 ** (64 - int(self.shift)), np.int32)
+        slot = self._slots(codes)
+        self.table[slot] = place
+        self.others = place[self.table[slot] != place]
+        self.rest = Places(codes[self.others], level + 1) if len(self.others) else None
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        code = codes.view(np.uint64)
+        return (((code ^ (code >> np.uint64(29))) * self.odd) >> self.shift).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each code, and whether it is known; if not, the place means nothing."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = self.table.take(self._slots(codes)).astype(np.int64)
+        known = self.codes.take(at) == codes
+        if self.rest:
+            left = np.flatnonzero(~known)
+            place, known[left] = self.rest.find(codes[left])
+            at[left] = self.others[place]
+        return at, known
 
 
 def plain_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").lower()
 
 
-def byte_runs(data: bytes) -> np.ndarray:
-    """Every byte, and a zero for the end, with its context as one number: the byte lowest, the
-    one before it highest, then those further back. Before the start there are zeros."""
-    padded = np.frombuffer(bytes(DEPTH) + data + b"\0", np.uint8).astype(np.int64)
-    n = len(data) + 1
-    code = padded[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        code |= padded[DEPTH - back :][:n] << (8 * (DEPTH + 1 - back))
-    return code
+def byte_runs(*texts: bytes) -> np.ndarray:
+    """Every byte of each text, and a zero for its end, with its context as one number: the byte
+    lowest, the one before it highest, then those further back. Before the start there are zeros."""
+    before = bytes(DEPTH)
+    data = before + (b"\0" + before).join(texts) + b"\0"
+    window = eight_bytes(data + bytes(7 - DEPTH), len(data) - DEPTH)
+    context, byte = (window << np.uint64(8)) & _FIRST_BYTES[DEPTH + 1], (window >> np.uint64(8 * DEPTH)) & np.uint64(255)
+    code = (context | byte).view(np.int64)
+    if len(texts) == 1:
+        return code
+    # The zeros between two texts are no bytes of either.
+    own = np.ones(len(code), bool)
+    ends = np.cumsum([len(t) + 1 + DEPTH for t in texts[:-1]])
+    own[(ends[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    return code[own]
+
+
+def in_parts(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in their order, some PART_BYTES at a time."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= PART_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def tally(codes: Callable[..., np.ndarray], texts: list[bytes], learned: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of the texts and how often they occur, zero if nothing is learned from them."""
+    code, n = np.unique(np.concatenate([codes(*part) for part in in_parts(texts)]), return_counts=True)
+    return code, n if learned else np.zeros_like(n)
 
 
 def summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,17 +161,16 @@ def counted(texts: pa.Table) -> pa.Table:
     of all, with how often they occur in those to learn from."""
     block, size = texts["block"][0].as_py(), 0
     found: dict[bool, list] = {True: [], False: []}
-    waiting: dict[tuple[bool, bool], list] = {}
+    waiting: dict[bool, list] = {}
     for i, (text, learn) in enumerate(zip(texts["text"], texts["learn"].to_pylist()), 1):
         data = plain_bytes(text.as_py())
         size += len(data) + 1
-        waiting.setdefault((False, learn), []).append(byte_runs(data))
-        if learn:
-            waiting.setdefault((True, learn), []).append(word_codes(data))
+        waiting.setdefault(learn, []).append(data)
         if size >= 2**21 or i == len(texts):
-            for (is_word, learned), codes in waiting.items():
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
-                found[is_word].append((code, n if learned else np.zeros_like(n)))
+            for learned, some in waiting.items():
+                found[False].append(tally(byte_runs, some, learned))
+                if learned:
+                    found[True].append(tally(word_codes, some, learned))
             waiting, size = {}, 0
     parts = []
     for is_word, pieces in found.items():
@@ -239,7 +319,7 @@ def scores(docs: DataFrame, learn: Column) -> DataFrame:
     words = store(counts.where("is_word").groupBy("code").agg(F.sum("n").alias("n")), "words")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     runs = counts.where("not is_word").select("block", "code", "n")
-    costs = store(run_costs(store(runs.groupBy("code").agg(F.sum("n").alias("n")), "runs")), "costs")
+    costs = run_costs(store(runs.groupBy("code").agg(F.sum("n").alias("n")), "runs"))
     # At most WORD_SHARE words.
     common = words.where(F.col("n") * WORD_SHARE >= tokens).toPandas().sort_values("code")
     shared = spark.sparkContext.broadcast((common["code"].to_numpy(np.int64), np.log10(common["n"].to_numpy(np.float64) + 1)))
@@ -247,19 +327,24 @@ def scores(docs: DataFrame, learn: Column) -> DataFrame:
     def scored(texts: pa.Table, costs: pa.Table) -> pa.Table:
         codes, logs = shared.value
         order = np.argsort(costs["code"].to_numpy())
-        run, cost = costs["code"].to_numpy()[order], costs["cost"].to_numpy()[order]
-        rows = []
-        for text in texts["text"]:
-            data = plain_bytes(text.as_py())
-            code = word_codes(data)
-            at = np.minimum(np.searchsorted(codes, code), max(len(codes) - 1, 0))
-            found = codes[at] == code if len(codes) else np.zeros(len(code), bool)
-            # In order they are found several times as fast.
-            score = float(cost[np.searchsorted(run, np.sort(byte_runs(data)))].sum())
-            rows.append((len(data), len(code), int(found.sum()), float(logs[at[found]].sum()), score, code[~found]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-        made = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
-        return pa.table([texts["doc_id"], *made], ["doc_id", "n_bytes", "n_tokens", "known", "logs", "score", "rare"])
+        words, runs, cost = Places(codes), Places(costs["code"].to_numpy()[order]), costs["cost"].to_numpy()[order]
+        columns: list[list] = [[] for _ in range(6)]
+        for part in in_parts([plain_bytes(t.as_py()) for t in texts["text"]]):
+            code, n_bytes = word_codes(*part), np.array([len(t) for t in part])
+            at, found = words.find(code)
+            # A text's last code is that of its end.
+            last = np.flatnonzero(code == _END_CODE)
+            first = np.r_[0, last[:-1] + 1]
+            log = np.zeros(len(code))
+            log[found] = logs[at[found]]
+            # The block asked for all of its runs, so each is known.
+            score = np.add.reduceat(cost.take(runs.find(byte_runs(*part))[0]), np.r_[0, np.cumsum(n_bytes + 1)[:-1]])
+            known = np.add.reduceat(found.astype(np.int64), first)
+            n_tokens = last - first + 1
+            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_tokens - known)], pa.int32()), pa.array(code[~found]))
+            for column, values in zip(columns, (n_bytes, n_tokens, known, np.add.reduceat(log, first), score, rare)):
+                column.append(pa.array(values) if isinstance(values, np.ndarray) else values)
+        return pa.table([texts["doc_id"], *map(pa.chunked_array, columns)], ["doc_id", "n_bytes", "n_tokens", "known", "logs", "score", "rare"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     asked = runs.select("block", "code").join(costs, "code").groupBy("block")

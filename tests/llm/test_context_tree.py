@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm import context_tree
-from lakeload.llm.context_tree import byte_runs, log_gamma, run_costs, scores
+from lakeload.llm.context_tree import Places, byte_runs, log_gamma, run_costs, scores, word_codes
 
 
 def test_log_gamma():
@@ -19,6 +19,22 @@ def test_log_gamma():
     assert np.allclose(log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-9, atol=1e-9)
 
 
+def test_texts_taken_together_have_their_own_codes():
+    texts = [b"", b"the cat", b" \x0b", b"a\0 a b\0", b"", b"x" * 64 + b" " + b"x" * 65 + b"\x1cy the", b""]
+    for codes in (byte_runs, word_codes):
+        assert codes(*texts).tolist() == [c for t in texts for c in codes(t).tolist()]
+    words = [w for t in texts for w in [*t.split(), None]]
+    assert len(set(zip(words, word_codes(*texts).tolist()))) == len(set(words)) == len(set(word_codes(*texts).tolist()))
+
+
+def test_places_of_known_and_unknown_codes():
+    codes = np.unique(np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 5000))
+    for known in (codes[::2].copy(), codes[:1].copy(), codes[:0].copy()):
+        at, found = Places(known).find(codes)
+        assert found.tolist() == np.isin(codes, known).tolist()
+        assert (known[at[found]] == codes[found]).all()
+
+
 def test_base_scores_and_better_than_chance(documents, monkeypatch):
     monkeypatch.setattr(context_tree, "WORD_SHARE", 40)
     pick = random.Random(4)
