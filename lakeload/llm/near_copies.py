@@ -37,9 +37,12 @@ SHINGLE_WORDS = 5
 ALIKE_PERCENT = 75
 # Two texts 75 % alike share no region of any tree in fewer than one of ten million cases.
 TREES, DEPTH, LEAST_PREFIX, NEIGHBOURS = 32, 8, 3, 2
-# Values of a signature. Its sketch has one bit of each; of two texts 75 % alike, 87.5 % of them
-# agree. Texts are only compared if this many do: more than five standard deviations less.
-VALUES, LEAST_EQUAL = 128, 92
+# Values of a signature. Its sketch has four bits of each; of two texts 75 % alike, 76.6 % of them
+# agree. Texts are only compared if this many do: five standard deviations less. Of two texts that
+# share a passage and are 45 % alike, so many agree in one of fifty cases.
+VALUES, LEAST_EQUAL = 128, 74
+# Byte pairs of a sketch.
+SKETCH = VALUES // 4
 # Candidates per node in the second round of comparisons.
 SECOND_ROUND = 4
 MEMO_WORDS = 400_000
@@ -127,21 +130,25 @@ def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 
 def close(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Whether enough bits of two sketches agree, row by row."""
-    return np.bitwise_count(first ^ second).sum(axis=1) <= VALUES - LEAST_EQUAL
+    """Whether enough values of two sketches agree, row by row."""
+    other = first ^ second
+    other |= other >> 2
+    other |= other >> 1
+    return np.bitwise_count(other & 0x1111).sum(axis=1) <= VALUES - LEAST_EQUAL
 
 
 @F.arrow_udf(BooleanType())
 def promising(first: pa.Array, second: pa.Array) -> pa.Array:
-    """Whether enough bits of two sketches agree."""
-    return pa.array(close(*(np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, VALUES // 16) for s in (first, second))))
+    """Whether enough values of two sketches agree."""
+    return pa.array(close(*(np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, SKETCH) for s in (first, second))))
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
 def paths(signatures: pa.Array) -> pa.Array:
     """Per signature its path in each tree: DEPTH values in the tree's order, then the sketch."""
     values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, VALUES)
-    sketch = np.packbits((values & 1).astype(bool), axis=1).view(np.uint16)
+    low = values & 15
+    sketch = low[:, ::4] | low[:, 1::4] << 4 | low[:, 2::4] << 8 | low[:, 3::4] << 12
     data = np.concatenate([values[:, np.array(ORDERS)], np.repeat(sketch[:, None], TREES, axis=1)], axis=2)
     width, count = 2 * data.shape[2], len(values) * TREES
     flat = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(np.arange(0, (count + 1) * width, width, dtype=np.int32)), pa.py_buffer(data)])
@@ -150,7 +157,7 @@ def paths(signatures: pa.Array) -> pa.Array:
 
 def prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates among rows (tree, path, node) sorted by tree and path."""
-    width = DEPTH + VALUES // 16
+    width = DEPTH + SKETCH
     path, node, lead = np.zeros((0, width + 1), np.uint16), np.zeros(0, np.int64), None
     for batch in batches:
         if not batch.num_rows:
@@ -344,7 +351,7 @@ def all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     links = confirmed_links(docs, nodes, store(forest_candidates(nodes), "pairs"))
     places = nodes.select("node", F.posexplode(paths("signature")).alias("tree", "path"))
     region = F.xxhash64("tree", F.substring("path", 1, 2 * LEAST_PREFIX)).alias("region")
-    rows = open_regions(places.select(region, "node", F.substring("path", 2 * DEPTH + 1, VALUES // 8).alias("sketch")), links)
+    rows = open_regions(places.select(region, "node", F.substring("path", 2 * DEPTH + 1, 2 * SKETCH).alias("sketch")), links)
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     hubs = rows.join(linked, "node", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node", "part", "sketch")).alias("hub"))
     hubs = store(hubs.select("region", F.col("hub.node").alias("a"), F.col("hub.part").alias("part_a"), F.col("hub.sketch").alias("sketch_a")), "hubs")

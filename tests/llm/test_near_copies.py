@@ -88,6 +88,16 @@ def test_shared_passages_bring_few_pairs_together(documents, monkeypatch):
     assert pairs[0].count() < 300
 
 
+def test_texts_with_one_passage_are_seldom_candidates(documents):
+    """Made-up texts 45 % alike by a passage that all share, and two copies of each tenth."""
+    texts = [" ".join([*(f"w{k}" for k in range(126)), *(f"own{i}x{k}" for k in range(74))]) for i in range(300)]
+    docs = documents(texts + [f"{t} end" for t in texts[::10]])
+    nodes = docs.select(docs["doc_id"].alias("node"), near_copies.set_of("text").alias("set")).select("node", "set.signature")
+    found = {(r.a, r.b) for r in near_copies.forest_candidates(nodes).collect()}
+    assert {(10 * i + 1, 301 + i) for i in range(30)} <= found
+    assert len(found) < 900
+
+
 def test_rare_shingles_find_every_pair(documents, monkeypatch):
     """Without the forest's own links and with tiny blocks, all pairs still come from rare shingles."""
     monkeypatch.setattr(near_copies, "BLOCK", 3)
