op10_secrets: keep texts of possible candidates beside the index

Symptom: On 0.10 GB of documents, the search for secrets shuffled 123 MB, more than it read.
Evidence: 114 MB of that were the texts of all documents, sent out to be joined with the short list of candidates from the trigram index.
Fix: The pass that builds the index already sees each text. It now keeps the text where all trigrams of some rule are present, and the candidates' texts are fetched from there. The documents are scanned twice instead of three times.
Effect: at 0.6 GB of input CPU 401 -> 463 s, shuffle 0.77 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.23 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 268 -> 159 MB; at 6 GB of input CPU 2458 -> 2259 s, shuffle 8.14 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 12.31 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 296 -> 261 s, shuffle 0.24 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -3,7 +3,8 @@
 From each rule's expression follow trigrams that every match must contain, as alternatives
 of sets (``api_?key`` needs api, pik, ike, key, or api, pi_, i_k, _ke, key). The index lists the
 documents of each trigram; intersecting the lists of a set gives the candidates that the
-expression is then run on. A rule without such trigrams runs on every text.
+expression is then run on. Texts that can be candidates are kept beside the index, so the
+others are never moved. A rule without such trigrams runs on every text.
 
 Everything runs as DataFrame operations.
 """
@@ -13,7 +14,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,21 +89,26 @@ def trigram_query(pattern: str) -> list[list[str]]:
     return sets
 
 
-def build_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """Postings (trigram, doc) of the given trigrams, for texts in lower case; stored."""
-    texts = docs.select(document_key(docs).alias("doc"), ascii_lower(whole_text(docs["text"])).alias("text"))
-    wanted = F.array(*map(F.lit, trigrams))
-    present = F.filter(wanted, lambda gram: F.contains(F.col("text"), gram))
-    return store(texts.select("doc", F.explode(present).alias("trigram")), "postings")
+def build_index(docs: DataFrame, sets: list[list[str]]) -> DataFrame:
+    """For every document, in lower case, which trigrams of the sets it has: doc, trigrams, text;
+    stored. The text is missing where no set is complete."""
+    texts = docs.select(document_key(docs).alias("doc"), whole_text(docs["text"]).alias("text"))
+    wanted = sorted({gram for grams in sets for gram in grams})
+    texts = texts.withColumn("lower", ascii_lower(F.col("text")))
+    present = [F.when(F.contains("lower", F.lit(gram)), F.lit(gram)) for gram in wanted]
+    texts = texts.withColumn("trigrams", F.array_compact(F.array(*present)))
+    # A set that contains another one adds nothing.
+    fewest = [grams for grams in sets if not any(set(other) < set(grams) for other in sets)]
+    complete = [reduce(and_, [F.array_contains("trigrams", gram) for gram in grams]) for grams in fewest]
+    return store(texts.select("doc", "trigrams", F.when(reduce(or_, complete, F.lit(False)), F.col("text")).alias("text")), "index")
 
 
-def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """The rules whose trigrams a document has: doc, rules. Documents without any are absent."""
     queries = [(r.kind, i, gram, len(grams)) for r in rules for i, grams in enumerate(trigram_query(r.pattern)) for gram in grams]
-    spark = docs.sparkSession
-    terms = spark.createDataFrame(queries, "kind string, choice int, trigram string, needed long")
-    index = build_index(docs, sorted({q[2] for q in queries}))
-    met = index.distinct().join(terms, "trigram").groupBy("doc", "kind", "choice", "needed").agg(F.count("*").alias("met"))
+    terms = index.sparkSession.createDataFrame(queries, "kind string, choice int, trigram string, needed long")
+    postings = index.select("doc", F.explode("trigrams").alias("trigram")).distinct()
+    met = postings.join(terms, "trigram").groupBy("doc", "kind", "choice", "needed").agg(F.count("*").alias("met"))
     return met.where("met = needed").groupBy("doc").agg(F.collect_set("kind").alias("rules"))
 
 
@@ -156,8 +164,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     start, then in the order of the rules). Missing texts have none; every row of ``docs``
     gives a row.
 
-    Rules without trigrams run where the texts are read. For the others only the candidates'
-    texts are fetched.
+    Rules without trigrams run where the texts are read. For the others only texts kept
+    beside the index are fetched.
     """
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
     indexed = {r.kind for r in rules if trigram_query(r.pattern)}
@@ -165,9 +173,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     texts = docs.select(document_key(docs).alias("doc"), whole_text(docs["text"]).alias("text"))
     read = [F.when(text.rlike(r.pattern), spans_of(text, r, i)).otherwise(none) for i, r in enumerate(rules) if r.kind not in indexed]
     everywhere = texts.select("doc", F.concat(none, *read).alias("spans"))
-    found = candidates(docs, tuple(r for r in rules if r.kind in indexed)).withColumnRenamed("doc", "found_doc")
+    behind = tuple(r for r in rules if r.kind in indexed)
+    index = build_index(docs, [grams for r in behind for grams in trigram_query(r.pattern)])
+    found = candidates(index, behind).withColumnRenamed("doc", "found_doc")
     # Missing ids are equal here.
-    fetched = texts.join(found, F.col("doc") == F.col("found_doc"))
+    fetched = index.where("text IS NOT NULL").join(found, F.col("doc") == F.col("found_doc"))
     due = [F.when(F.array_contains("rules", r.kind), spans_of(text, r, i)).otherwise(none) for i, r in enumerate(rules) if r.kind in indexed]
     fetched = fetched.select("found_doc", F.concat(none, *due).alias("more")).where(F.size("more") > 0)
     # Rows repeated with id and text have the same spans.
